@@ -59,6 +59,19 @@ class Store:
         """Replaces a table with ``df``; call only once ``df`` is fully computed."""
         self._writer(df.select(*schema.fieldNames()), "overwrite").parquet(self.path(name))
 
+    def overwrite_staged(self, name: str, df: DataFrame, schema: StructType, run_id: str) -> None:
+        """Replaces a table only once ``df`` has been computed and saved in full.
+
+        A plain overwrite deletes the old files before the new ones are written,
+        so a failing input would leave the table empty.  Here ``df`` is first
+        written to ``staging/<name>/<run_id>``; only then is the table replaced
+        from that saved copy, which also makes a retry of the same run cheap.
+        """
+        staged = f"{self.path('staging')}/{name}/{run_id}"
+        if not fs.exists(self.spark, f"{staged}/_SUCCESS"):
+            self._writer(df.select(*schema.fieldNames()), "overwrite").parquet(staged)
+        self.overwrite(name, self.spark.read.schema(schema).parquet(staged), schema)
+
     def clear(self, name: str, schema: StructType) -> None:
         """Empties a table (keeps the folder, so readers see zero rows)."""
         self.overwrite(name, self.spark.createDataFrame([], schema), schema)
@@ -98,7 +111,7 @@ class Store:
         delta_dir = f"{self.path('ledger/delta')}/{v}"
         if fs.has_data_files(self.spark, delta_dir):
             base = base.select(*schemas.LEDGER_COLUMNS).unionByName(
-                self.spark.read.schema(schemas.LEDGER).parquet(delta_dir))
+                self.spark.read.schema(schemas.LEDGER).option("recursiveFileLookup", "true").parquet(delta_dir))
         return base.select(*schemas.LEDGER_COLUMNS)
 
     def append_ledger(self, rows: DataFrame, run_id: str) -> None:
