@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idledger import schemas
 from idledger.functions.keys import EMAIL, PENDING, PHONE, is_e164, is_email, phone_key
+from idledger.operators.clusters import clusters
 from idledger.schemas import PROV
 from idledger.session import new_run_dir
 from idledger.sources.store import Store
@@ -85,7 +85,6 @@ INTEGRITY_CHECKS = ("duplicate_prov", "conflicting_current", "current_without_ma
 
 def integrity_counts(ledger: DataFrame) -> DataFrame:
     """``(check, n)`` for the five ledger invariants, zero counts included."""
-    spark = ledger.sparkSession
     dup = ledger.groupBy(*PROV).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
     conflict = (ledger.where(_is_current()).groupBy("src_typ", "src_data")
                 .agg(F.count_distinct("advertising_id").alias("k")).where(F.col("k") > 1)
@@ -304,3 +303,13 @@ SELECT src_db, src_tbl, src_typ,
        count(*) AS n_rows
 FROM id_ledger WHERE is_current = 0 GROUP BY 1, 2, 3, 4
 """
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles grouped into clusters linked, transitively, by shared current ids."""
+    rows = _ledger(spark, data_dir).where(
+        _is_current() & (F.col("src_id_col") == "profile_id") & F.col("src_id").isNotNull()
+        & (F.col("advertising_id") != PENDING))
+    edges = rows.select(F.col("src_id").try_cast("long").alias("node"), F.col("advertising_id").alias("group"))
+    out = clusters(edges)
+    return out.select(F.col("node").alias("profile_id"), "cluster_id", F.col("cluster_size").cast("long"))

@@ -101,18 +101,46 @@ class Store:
     def has_ledger_version(self, run_ts: int, run_id: str) -> bool:
         return version_name(run_ts, run_id) in self._bases()
 
-    def ledger(self) -> DataFrame:
-        """The current ledger: newest complete base (or the seed) plus its deltas."""
+    def _deltas(self, version: str) -> list[str]:
+        """Complete delta folders appended after ``version``, in run order."""
+        root = f"{self.path('ledger/delta')}/{version}"
+        return [f"{root}/{r}" for r in fs.list_dirs(self.spark, root) if fs.exists(self.spark, f"{root}/{r}/_SUCCESS")]
+
+    def ledger(self, exclude_run: str | None = None) -> DataFrame:
+        """The current ledger: newest complete base (or the seed) plus its deltas.
+
+        ``exclude_run`` leaves out one run's own delta, for a run that is being
+        repeated and must not see its earlier output.
+        """
         v = self.ledger_version()
         if v == SEED:
             base = self.seed_ledger if self.seed_ledger is not None else self.spark.createDataFrame([], schemas.LEDGER)
         else:
             base = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.path('ledger/base')}/{v}")
-        delta_dir = f"{self.path('ledger/delta')}/{v}"
-        if fs.has_data_files(self.spark, delta_dir):
-            base = base.select(*schemas.LEDGER_COLUMNS).unionByName(
-                self.spark.read.schema(schemas.LEDGER).option("recursiveFileLookup", "true").parquet(delta_dir))
-        return base.select(*schemas.LEDGER_COLUMNS)
+        base = base.select(*schemas.LEDGER_COLUMNS)
+        deltas = [d for d in self._deltas(v) if exclude_run is None or not d.endswith(f"/{exclude_run}")]
+        if deltas:
+            base = base.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(*deltas))
+        return base
+
+    def has_delta(self, run_id: str) -> bool:
+        return fs.exists(self.spark, f"{self.path('ledger/delta')}/{self.ledger_version()}/{run_id}/_SUCCESS")
+
+    def read_delta(self, run_id: str) -> DataFrame:
+        return self.spark.read.schema(schemas.LEDGER).parquet(
+            f"{self.path('ledger/delta')}/{self.ledger_version()}/{run_id}")
+
+    def read_deltas(self, prefix: str) -> DataFrame:
+        """Rows of every complete delta whose run id starts with ``prefix``."""
+        v = self.ledger_version()
+        root = f"{self.path('ledger/delta')}/{v}"
+        paths = [d for d in self._deltas(v) if d[len(root) + 1:].startswith(prefix)]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.LEDGER)
+        return self.spark.read.schema(schemas.LEDGER).parquet(*paths)
+
+    def has_ledger_run(self, run_id: str) -> bool:
+        return any(v.endswith(f"-{run_id}") for v in self._bases())
 
     def append_ledger(self, rows: DataFrame, run_id: str) -> None:
         """Adds new rows after the current base (collect runs)."""
