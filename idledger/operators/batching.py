@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idledger.functions.keys import EMAIL, PHONE, is_email, phone_key
-from idledger.functions.replies import build_payload
+from idledger.functions.replies import build_payload, payload_keys
 from idledger.session import shared_dir
 
 EMAIL_BATCH = 20_000
@@ -134,3 +134,17 @@ def lane_assign(batches: DataFrame, lanes: int = LANES) -> DataFrame:
         .withColumn("rec_num", F.row_number().over(order).cast("long"))
         .withColumn("lane", F.pmod(F.col("rec_num"), F.lit(lanes)).cast("int"))
     )
+
+
+def merge_staged(queue: DataFrame) -> DataFrame:
+    """One canonical payload per staged batch, merging copies staged more than once.
+
+    ``(src_typ, rnk_num, payload, n_keys)``; keys are the distinct elements of the
+    type's member over all copies, ascending.  A batch is bounded by the batch
+    size, so gathering its keys in one row is bounded too.
+    """
+    keys = queue.select("src_typ", "rnk_num", F.explode(payload_keys("payload", "src_typ")).alias("k"))
+    per_batch = keys.where(F.col("k").isNotNull()).groupBy("src_typ", "rnk_num").agg(
+        F.sort_array(F.collect_set("k")).alias("_k"))
+    return per_batch.select("src_typ", "rnk_num", build_payload("src_typ", F.col("_k")).alias("payload"),
+                            F.size("_k").cast("long").alias("n_keys"))
