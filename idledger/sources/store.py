@@ -22,10 +22,10 @@ from pyspark.sql.types import StructType
 from idledger import schemas
 from idledger.sources import fs
 
-SEED = "000000000000-seed"
+SEED = "00000000-seed"
 
 
-def version_name(run_ts: int, run_id: str) -> str:
+def version_suffix(run_ts: int, run_id: str) -> str:
     return f"{int(run_ts):012d}-{run_id}"
 
 
@@ -98,8 +98,13 @@ class Store:
         bases = self._bases()
         return bases[-1] if bases else SEED
 
+    def _find_version(self, run_ts: int, run_id: str) -> str | None:
+        suffix = "-" + version_suffix(run_ts, run_id)
+        found = [v for v in self._bases() if v.endswith(suffix)]
+        return found[-1] if found else None
+
     def has_ledger_version(self, run_ts: int, run_id: str) -> bool:
-        return version_name(run_ts, run_id) in self._bases()
+        return self._find_version(run_ts, run_id) is not None
 
     def _deltas(self, version: str) -> list[str]:
         """Complete delta folders appended after ``version``, in run order."""
@@ -148,11 +153,15 @@ class Store:
         self._writer(rows.select(*schemas.LEDGER_COLUMNS), "overwrite").parquet(target)
 
     def write_ledger(self, ledger: DataFrame, run_ts: int, run_id: str) -> str:
-        """Writes a complete new ledger version; it becomes current once committed."""
-        v = version_name(run_ts, run_id)
+        """Writes a complete new ledger version; it becomes current once committed.
+
+        Versions are named ``<sequence>-<run_ts>-<run_id>`` so that name order is
+        write order.  One writer per store is assumed.
+        """
+        v = f"{len(self._bases()) + 1:08d}-{version_suffix(run_ts, run_id)}"
         self._writer(ledger.select(*schemas.LEDGER_COLUMNS), "overwrite").parquet(f"{self.path('ledger/base')}/{v}")
         return v
 
     def read_ledger_version(self, run_ts: int, run_id: str) -> DataFrame:
         return self.spark.read.schema(schemas.LEDGER).parquet(
-            f"{self.path('ledger/base')}/{version_name(run_ts, run_id)}")
+            f"{self.path('ledger/base')}/{self._find_version(run_ts, run_id)}")
