@@ -6,12 +6,12 @@ ledger and produces the new one:
     unchanged rows  = ledger  LEFT ANTI JOIN  change keys
     replaced rows   = (ledger JOIN change keys) -> new values -> DISTINCT
 
-Both branches need the ledger hash-partitioned by the same key, and Spark
-reuses that one exchange for both, so the ledger is shuffled once.  When the
-change keys are few (a rotation poll, a run's answers), adaptive execution turns
-the joins into broadcast joins at run time and the ledger is not shuffled at
-all.  A hot key (a placeholder address on many sightings) sits on the ledger
-side, which skew-join handling splits.
+The change set of a run (a rotation poll, one run's answers) is usually far
+smaller than the ledger.  It is broadcast when a bounded count shows at most
+``BROADCAST_ROWS`` rows, so neither branch shuffles the ledger; beyond that
+bound both sides are shuffled by key (sort-merge), and a hot key on the ledger
+side (a placeholder address on many sightings) is split by adaptive skew-join
+handling.
 """
 
 from __future__ import annotations
@@ -20,9 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idledger.functions.keys import PENDING, request_key
+from idledger.operators.sizing import broadcast_if_small
 from idledger.schemas import LEDGER_COLUMNS, PROV
 
 KEY = "_key"
+# Change sets up to this many rows (about 100 bytes each) are broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    return broadcast_if_small(df, BROADCAST_ROWS)
 
 
 def with_key(ledger: DataFrame) -> DataFrame:
@@ -37,7 +44,7 @@ def is_pending(c: str = "is_current") -> Column:
 
 def upsert(ledger: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Every ledger row sharing ``key`` with a change is replaced by the changes."""
-    keys = changes.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = small_side(changes.select(key).where(F.col(key).isNotNull()).distinct())
     kept = ledger.join(keys, key, "left_anti")
     return kept.select(*LEDGER_COLUMNS).unionByName(changes.select(*LEDGER_COLUMNS))
 
@@ -48,8 +55,8 @@ def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -
     ``answers`` holds one row per identifier (identifier, advertising_id,
     bucket_id).  Any state and either type may join.
     """
-    a = answers.select(F.col("identifier").alias(KEY), F.col("advertising_id").alias("_aid"),
-                       F.col("bucket_id").alias("_bid"))
+    a = small_side(answers.select(F.col("identifier").alias(KEY), F.col("advertising_id").alias("_aid"),
+                                  F.col("bucket_id").alias("_bid")))
     joined = with_key(ledger).join(a, KEY)
     return joined.select(
         F.lit(run_ts).cast("long").alias("time"), *PROV,
@@ -60,7 +67,7 @@ def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -
 
 def unanswered(ledger: DataFrame, answers: DataFrame) -> DataFrame:
     """Ledger rows whose request key matches no answer, unchanged."""
-    a = answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull())
+    a = small_side(answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull()))
     return with_key(ledger).join(a, KEY, "left_anti").select(*LEDGER_COLUMNS)
 
 
@@ -71,7 +78,7 @@ def reconcile(ledger: DataFrame, answers: DataFrame, run_ts: int) -> DataFrame:
 
 def pending_delete(ledger: DataFrame, answers: DataFrame) -> DataFrame:
     """Drops pending rows that were answered; only pending rows are shuffled."""
-    a = answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+    a = small_side(answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull()).distinct())
     pend = with_key(ledger.where(is_pending())).join(a, KEY, "left_anti").select(*LEDGER_COLUMNS)
     return ledger.where(~is_pending()).select(*LEDGER_COLUMNS).unionByName(pend)
 
@@ -84,7 +91,7 @@ def rotated_set(feed: DataFrame) -> DataFrame:
 def _in_buckets(ledger: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
     # 'PENDING' is the bucket of every unmapped row: the hottest key of the
     # ledger, and never a rotated bucket, so it is kept out of the join.
-    b = buckets.where(F.col("bucket_id") != PENDING)
+    b = small_side(buckets.where(F.col("bucket_id") != PENDING))
     if how == "left_semi":
         return ledger.where(F.col("bucket_id") != PENDING).join(b, "bucket_id", "left_semi")
     other = ledger.where(F.col("bucket_id").isNull() | (F.col("bucket_id") == PENDING))
