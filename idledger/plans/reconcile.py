@@ -15,6 +15,8 @@ from idledger.functions import replies as rp
 from idledger.functions.keys import PHONE, restore_phone
 from idledger.operators import batching
 from idledger.operators import ledger as led
+from idledger.session import new_run_dir
+from idledger.sources.store import Store
 from idledger.sources.tables import read_table
 
 DEFAULT_RUN_TS = 1735689600
@@ -29,8 +31,15 @@ def response_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One response row per mapped element of every usable reply, repeats kept."""
-    return rp.answers(_replies(spark, data_dir), ["reply_id", "src_typ", "rnk_num"]).select(
+    """One response row per mapped element of every usable reply, repeats kept.
+
+    Status-200 replies without a usable ``body.mapped`` are recorded as failed
+    outcome rows in a fresh working store.
+    """
+    replies = _replies(spark, data_dir)
+    store = Store(spark, new_run_dir(spark, "flatten"))
+    store.put_run("outcomes", failed_batches(replies), schemas.OUTCOMES_RUN, "flatten")
+    return rp.answers(replies, ["reply_id", "src_typ", "rnk_num"]).select(
         "reply_id", "src_typ", "rnk_num", "identifier", "advertising_id", "bucket_id")
 
 

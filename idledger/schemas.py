@@ -58,6 +58,8 @@ OUTCOMES = _s(
     ("body", S), ("error", S),
 )
 
+OUTCOMES_RUN = StructType(OUTCOMES.fields + [StructField("run_id", S, True)])
+
 WATERMARK = _s(("time", L))
 
 # Input tables as delivered.
