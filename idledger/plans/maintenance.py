@@ -79,11 +79,15 @@ def segment_ids(profiles: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment advertising-id lists, written one folder per segment; read back."""
+    """Per-segment advertising-id lists, written one folder per segment; read back.
+
+    The folder name is a copy of the segment; the segment itself stays a data
+    column, so values a folder name cannot hold (an empty text) survive intact.
+    """
     out = segment_ids(read_table(spark, data_dir, "audience_profiles"), read_table(spark, data_dir, "id_ledger"))
     target = new_run_dir(spark, "audience-export")
-    out.write.mode("overwrite").partitionBy("segment").parquet(target)
-    back = spark.read.schema("advertising_id string, n_profiles bigint, segment string").parquet(target)
+    out.withColumn("segment_folder", F.col("segment")).write.mode("overwrite").partitionBy("segment_folder").parquet(target)
+    back = spark.read.schema("segment string, advertising_id string, n_profiles bigint").parquet(target)
     return back.select("segment", "advertising_id", "n_profiles")
 
 
