@@ -24,6 +24,19 @@ from idledger.sources import fs
 
 SEED = "00000000-seed"
 
+# Working tables besides the ledger, with the schemas they are created with.
+WORKING_TABLES = {
+    "history": schemas.HISTORY,
+    "rotated_buckets": schemas.ROTATED_BUCKETS,
+    "requests": schemas.REQUESTS,
+    "responses": schemas.RESPONSES,
+    "requests_archive": schemas.REQUESTS_ARCHIVE,
+    "responses_archive": schemas.RESPONSES_ARCHIVE,
+    "run_log": schemas.RUN_LOG,
+    "watermark": schemas.WATERMARK,
+    "outcomes": schemas.OUTCOMES_RUN,
+}
+
 
 def version_suffix(run_ts: int, run_id: str) -> str:
     return f"{int(run_ts):012d}-{run_id}"
@@ -89,6 +102,23 @@ class Store:
     def has_run(self, name: str, run_id: str) -> bool:
         return fs.exists(self.spark, f"{self.path(name)}/run_id={run_id}")
 
+    # -- setup ----------------------------------------------------------------
+    def bootstrap(self) -> list[str]:
+        """Creates every missing working table, empty, with its fixed schema.
+
+        Safe to repeat: existing tables are left alone.  Returns the tables made.
+        """
+        made = []
+        for name, schema in WORKING_TABLES.items():
+            if not fs.exists(self.spark, self.path(name)):
+                empty = self.spark.createDataFrame([], schema)
+                if "run_id" in schema.fieldNames():
+                    empty.write.partitionBy("run_id").parquet(self.path(name))
+                else:
+                    empty.write.parquet(self.path(name))
+                made.append(name)
+        return made
+
     # -- the ledger -----------------------------------------------------------
     def _bases(self) -> list[str]:
         base = self.path("ledger/base")

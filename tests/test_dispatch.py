@@ -144,3 +144,20 @@ def test_map_run_end_to_end(spark):
     summary = {r.rnk_num: (r.settled, r.rounds, r.attempts) for r in again}
     # Batch 2 fails its first two attempts of every round, so two per round never settle it.
     assert summary == {1: (True, 1, 1), 2: (False, 3, 6), 3: (True, 1, 1)}
+
+
+def test_map_run_logs_lane_events(spark):
+    from idledger.plans import run_log
+    store = Store(spark, new_run_dir(spark, "map-log"))
+    assert "run_log" in store.bootstrap() and store.bootstrap() == []
+    payloads = [("EMAIL", i, json.dumps({"email": [f"v{i}@example.com"], "optout_check": 1})) for i in range(1, 4)]
+    store.append("requests", spark.createDataFrame([(1, t, n, p) for t, n, p in payloads], schemas.REQUESTS), schemas.REQUESTS)
+    transport = _canned_service(spark, store, envelopes.key_frame(spark, SECRET))
+    map_run.run_map(store, transport, SECRET, 86400 * 3, "r1", attempts=1, sleep=WaitLog())
+    folder = tempfile.mkdtemp(prefix="log-")
+    store.read("run_log", schemas.RUN_LOG).write.parquet(os.path.join(folder, "run_log.parquet"))
+    summary = {r.lane: (r.batches, r.answer_rows, r.errors) for r in run_log.run_log_summary(spark, folder).collect()}
+    # Batch 2 fails its only attempt: lanes 1 and 3 answer one row each.
+    assert summary == {1: (1, 1, 0), 2: (1, 0, 1), 3: (1, 1, 0)}
+    durations = {r.lane: r.finished for r in run_log.run_durations(spark, folder).collect()}
+    assert durations == {1: True, 2: True, 3: True}
