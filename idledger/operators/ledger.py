@@ -49,31 +49,38 @@ def upsert(ledger: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS).unionByName(changes.select(*LEDGER_COLUMNS))
 
 
+def _answer_side(answers: DataFrame) -> DataFrame:
+    return small_side(answers.select(F.col("identifier").alias(KEY), F.col("advertising_id").alias("_aid"),
+                                     F.col("bucket_id").alias("_bid")).where(F.col(KEY).isNotNull()))
+
+
+def _joined(ledger: DataFrame, a: DataFrame, run_ts: int, flag: int) -> DataFrame:
+    return with_key(ledger).join(a, KEY).select(
+        F.lit(run_ts).cast("long").alias("time"), *PROV,
+        F.col("_aid").alias("advertising_id"), F.col("_bid").alias("bucket_id"),
+        F.lit(flag).cast("int").alias("is_current"),
+    ).dropDuplicates(PROV)
+
+
 def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -> DataFrame:
     """Ledger rows whose request key was answered, one per distinct provenance.
 
     ``answers`` holds one row per identifier (identifier, advertising_id,
     bucket_id).  Any state and either type may join.
     """
-    a = small_side(answers.select(F.col("identifier").alias(KEY), F.col("advertising_id").alias("_aid"),
-                                  F.col("bucket_id").alias("_bid")))
-    joined = with_key(ledger).join(a, KEY)
-    return joined.select(
-        F.lit(run_ts).cast("long").alias("time"), *PROV,
-        F.col("_aid").alias("advertising_id"), F.col("_bid").alias("bucket_id"),
-        F.lit(flag).cast("int").alias("is_current"),
-    ).dropDuplicates(PROV)
+    return _joined(ledger, _answer_side(answers), run_ts, flag)
 
 
 def unanswered(ledger: DataFrame, answers: DataFrame) -> DataFrame:
     """Ledger rows whose request key matches no answer, unchanged."""
-    a = small_side(answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull()))
-    return with_key(ledger).join(a, KEY, "left_anti").select(*LEDGER_COLUMNS)
+    return with_key(ledger).join(_answer_side(answers), KEY, "left_anti").select(*LEDGER_COLUMNS)
 
 
 def reconcile(ledger: DataFrame, answers: DataFrame, run_ts: int) -> DataFrame:
     """The ledger after answers are applied: answered keys become current."""
-    return unanswered(ledger, answers).unionByName(answer_join(ledger, answers, run_ts, 1))
+    a = _answer_side(answers)
+    kept = with_key(ledger).join(a, KEY, "left_anti").select(*LEDGER_COLUMNS)
+    return kept.unionByName(_joined(ledger, a, run_ts, 1))
 
 
 def pending_delete(ledger: DataFrame, answers: DataFrame) -> DataFrame:
@@ -88,33 +95,42 @@ def rotated_set(feed: DataFrame) -> DataFrame:
     return feed.select("bucket_id").where(F.col("bucket_id").isNotNull()).distinct()
 
 
-def _in_buckets(ledger: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+def _bucket_side(buckets: DataFrame) -> DataFrame:
     # 'PENDING' is the bucket of every unmapped row: the hottest key of the
-    # ledger, and never a rotated bucket, so it is kept out of the join.
-    b = small_side(buckets.where(F.col("bucket_id") != PENDING))
-    if how == "left_semi":
-        return ledger.where(F.col("bucket_id") != PENDING).join(b, "bucket_id", "left_semi")
+    # ledger, and never a rotated bucket, so it is kept out of the joins.
+    return small_side(buckets.where(F.col("bucket_id") != PENDING))
+
+
+def _rows_in(ledger: DataFrame, b: DataFrame) -> DataFrame:
+    return ledger.where(F.col("bucket_id") != PENDING).join(b, "bucket_id", "left_semi")
+
+
+def _rows_not_in(ledger: DataFrame, b: DataFrame) -> DataFrame:
     other = ledger.where(F.col("bucket_id").isNull() | (F.col("bucket_id") == PENDING))
     rest = ledger.where(F.col("bucket_id") != PENDING).join(b, "bucket_id", "left_anti")
     return other.select(*LEDGER_COLUMNS).unionByName(rest.select(*LEDGER_COLUMNS))
 
 
-def stale_mark(ledger: DataFrame, buckets: DataFrame, run_ts: int) -> DataFrame:
-    """Pending copies (old mapping kept) of every row in a rotated bucket, distinct."""
-    rows = _in_buckets(ledger, buckets, "left_semi")
-    return rows.select(
+def _stale_copies(ledger: DataFrame, b: DataFrame, run_ts: int) -> DataFrame:
+    return _rows_in(ledger, b).select(
         F.lit(run_ts).cast("long").alias("time"), *PROV, "advertising_id", "bucket_id",
         F.lit(0).cast("int").alias("is_current"),
     ).distinct()
 
 
+def stale_mark(ledger: DataFrame, buckets: DataFrame, run_ts: int) -> DataFrame:
+    """Pending copies (old mapping kept) of every row in a rotated bucket, distinct."""
+    return _stale_copies(ledger, _bucket_side(buckets), run_ts)
+
+
 def stale_delete(ledger: DataFrame, buckets: DataFrame) -> DataFrame:
     """Drops current rows in rotated buckets; every other row stays."""
     current = F.coalesce(F.col("is_current") == 1, F.lit(False))
-    kept_current = _in_buckets(ledger.where(current), buckets, "left_anti")
+    kept_current = _rows_not_in(ledger.where(current), _bucket_side(buckets))
     return ledger.where(~current).select(*LEDGER_COLUMNS).unionByName(kept_current)
 
 
 def rotate(ledger: DataFrame, buckets: DataFrame, run_ts: int) -> DataFrame:
     """The ledger after a rotation: rows of rotated buckets become distinct pending copies."""
-    return _in_buckets(ledger, buckets, "left_anti").unionByName(stale_mark(ledger, buckets, run_ts))
+    b = _bucket_side(buckets)
+    return _rows_not_in(ledger, b).unionByName(_stale_copies(ledger, b, run_ts))
