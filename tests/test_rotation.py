@@ -75,3 +75,12 @@ def test_failed_poll_keeps_old_buckets(spark):
     with pytest.raises(ConnectionError):
         plans.run_rotation(store, failing, 10, "r1")
     assert [r.bucket_id for r in store.read("rotated_buckets", schemas.ROTATED_BUCKETS).collect()] == ["b1"]
+
+
+def test_stamped_append_caps_rows_per_file(spark):
+    from pyspark.sql import functions as F
+    out = plans.stamped_append(spark, data_dir("sf0.01"), chunk=100)
+    per_file = out.groupBy(F.input_file_name().alias("f")).count().collect()
+    assert sum(r["count"] for r in per_file) == 600
+    assert max(r["count"] for r in per_file) <= 100
+    assert {r.time for r in out.select("time").distinct().collect()} == {1735689600}
