@@ -10,7 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idledger import schemas
 from idledger.functions.keys import PENDING
 from idledger.operators.sizing import broadcast_if_small
 from idledger.schemas import LEDGER_COLUMNS

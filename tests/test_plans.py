@@ -3,13 +3,11 @@ Python on the data path outside dispatch, filters and pruning reach the scan."""
 
 import base64
 
-import pytest
-
 from idledger.functions import replies as rp
 from idledger.operators import batching, envelopes
 from idledger.operators import collect as collect_ops
 from idledger.operators import ledger as led
-from idledger.plans import audits, collect, reconcile, requests, source_checks
+from idledger.plans import audits, collect, reconcile, source_checks
 from idledger.sources.tables import read_table
 
 from conftest import data_dir
