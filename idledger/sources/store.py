@@ -3,7 +3,9 @@
 Parquet has no row-level delete or update, so the ledger is kept as versions:
 
 * ``ledger/base/<version>``        a complete ledger written by a rewrite run
-  (rotation, reconcile, purge); ``_SUCCESS`` marks it complete.
+  (rotation, reconcile, purge); ``_SUCCESS`` marks it complete.  Versions are
+  partitioned by ``is_current``, so the jobs that read only pending rows
+  (request building, pending reports) skip the much larger current part.
 * ``ledger/delta/<version>/<run>`` rows appended by collect runs after that base.
 
 The current ledger is the newest complete base plus its deltas.  Before any
@@ -189,7 +191,8 @@ class Store:
         write order.  One writer per store is assumed.
         """
         v = f"{len(self._bases()) + 1:08d}-{version_suffix(run_ts, run_id)}"
-        self._writer(ledger.select(*schemas.LEDGER_COLUMNS), "overwrite").parquet(f"{self.path('ledger/base')}/{v}")
+        (self._writer(ledger.select(*schemas.LEDGER_COLUMNS), "overwrite")
+         .partitionBy("is_current").parquet(f"{self.path('ledger/base')}/{v}"))
         return v
 
     def read_ledger_version(self, run_ts: int, run_id: str) -> DataFrame:

@@ -70,3 +70,13 @@ def test_numbering_has_no_global_window(spark):
     keys = batching.pending_keys(read_table(spark, data_dir("sf0.01"), "id_ledger"))
     text = plan(batching.batch_assign(keys))
     assert "SinglePartition" not in text
+
+
+def test_pending_reads_prune_ledger_versions(spark):
+    from idledger.session import new_run_dir
+    from idledger.sources.store import Store
+
+    store = Store(spark, new_run_dir(spark, "prune"), seed_ledger=read_table(spark, data_dir("sf0.001"), "id_ledger"))
+    store.write_ledger(store.ledger(), 1, "r1")
+    text = plan(batching.pending_keys(store.ledger()))
+    assert "PartitionFilters: [isnotnull(is_current" in text and "(is_current" in text
