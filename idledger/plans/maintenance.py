@@ -90,6 +90,21 @@ def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("segment", "advertising_id", "n_profiles")
 
 
+def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per audience segment: profiles, profiles with a current advertising id, share.
+
+    Shows how much of each segment an export can reach before it is sent.
+    """
+    members = read_table(spark, data_dir, "audience_profiles").where(F.col("profile_id").isNotNull()).select(
+        "segment", "profile_id").distinct()
+    mapped = current_profile_ids(read_table(spark, data_dir, "id_ledger"), mapped_only=True).select(
+        F.col("src_id").alias("_pid")).distinct().withColumn("_hit", F.lit(True))
+    joined = members.join(mapped, F.col("profile_id").cast("string") == F.col("_pid"), "left")
+    agg = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_profiles"), F.count("_hit").alias("n_mapped"))
+    return agg.withColumn("share_mapped", F.col("n_mapped") / F.col("n_profiles"))
+
+
 # -- DuckDB statements of the same results -------------------------------------
 
 FULL_REMAP_SQL = """
@@ -119,3 +134,12 @@ FROM audience_profiles p JOIN (
 ON m.src_id = CAST(p.profile_id AS VARCHAR)
 GROUP BY p.segment, m.advertising_id
 """
+
+SEGMENT_COVERAGE_SQL = """
+SELECT segment, count(*) AS n_profiles, count(m.src_id) AS n_mapped, count(m.src_id) / count(*) AS share_mapped
+FROM (SELECT DISTINCT segment, profile_id FROM audience_profiles WHERE profile_id IS NOT NULL) p
+LEFT JOIN (SELECT DISTINCT src_id FROM id_ledger
+           WHERE is_current = 1 AND src_id_col = 'profile_id' AND src_id IS NOT NULL AND advertising_id <> 'PENDING') m
+  ON m.src_id = CAST(p.profile_id AS VARCHAR)
+GROUP BY segment
+"""

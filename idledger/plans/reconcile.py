@@ -168,6 +168,28 @@ def unmapped_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_elements"), F.count_distinct("identifier").alias("n_identifiers"))
 
 
+def answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged batch: when it was first staged, when its first usable reply
+    arrived (at or after staging), the seconds between, and the failed or unusable
+    replies before it.  NULL times mean no usable reply yet."""
+    queue = read_table(spark, data_dir, "request_queue")
+    staged = queue.groupBy("src_typ", "rnk_num").agg(F.min("time").alias("staged_at"))
+    replies = rp.with_parsed(_replies(spark, data_dir)).select(
+        "src_typ", "rnk_num", F.unix_seconds("received_at").alias("at"), F.col("mapped").isNotNull().alias("ok"))
+    joined = staged.join(replies, ["src_typ", "rnk_num"], "left").where(
+        F.col("at").isNull() | (F.col("at") >= F.col("staged_at")))
+    first = joined.groupBy("src_typ", "rnk_num", "staged_at").agg(
+        F.min(F.when(F.col("ok"), F.col("at"))).alias("answered_at"))
+    tries = joined.join(first.select("src_typ", "rnk_num", "answered_at"), ["src_typ", "rnk_num"]).groupBy(
+        "src_typ", "rnk_num").agg(F.count(F.when(~F.col("ok") & (F.col("answered_at").isNull()
+                                                                 | (F.col("at") < F.col("answered_at"))), 1))
+                                  .alias("failed_before"))
+    return first.join(tries, ["src_typ", "rnk_num"], "left").select(
+        "src_typ", "rnk_num", "staged_at", "answered_at",
+        (F.col("answered_at") - F.col("staged_at")).alias("latency_seconds"),
+        F.coalesce("failed_before", F.lit(0)).cast("long").alias("failed_before"))
+
+
 # -- DuckDB statements of the same results -------------------------------------
 
 PARSED_SQL = """
@@ -290,3 +312,18 @@ UNMAPPED_REASONS_SQL = f"""
 SELECT src_typ, reason, count(*) AS n_elements, count(DISTINCT identifier) AS n_identifiers
 FROM ({UNMAPPED_SQL}) GROUP BY src_typ, reason
 """
+
+ANSWER_LATENCY_SQL = """
+WITH s AS (SELECT src_typ, rnk_num, min(time) AS staged_at FROM request_queue GROUP BY 1, 2),
+r AS (SELECT src_typ, rnk_num, epoch(received_at)::BIGINT AS at_s,
+             coalesce(http_status = 200 AND json_valid(body)
+                      AND json_type(json_extract(body, '$.body.mapped')) = 'ARRAY', false) AS ok
+      FROM map_replies),
+j AS (SELECT s.*, r.at_s, r.ok FROM s LEFT JOIN r ON r.src_typ = s.src_typ AND r.rnk_num = s.rnk_num
+      WHERE r.at_s IS NULL OR r.at_s >= s.staged_at),
+f AS (SELECT src_typ, rnk_num, staged_at, min(at_s) FILTER (WHERE ok) AS answered_at FROM j GROUP BY 1, 2, 3)
+SELECT f.src_typ, f.rnk_num, f.staged_at, f.answered_at, f.answered_at - f.staged_at AS latency_seconds,
+       (SELECT count(*) FROM j WHERE j.src_typ = f.src_typ AND j.rnk_num = f.rnk_num AND NOT j.ok
+          AND (f.answered_at IS NULL OR j.at_s < f.answered_at)) AS failed_before
+FROM f
+"""

@@ -22,6 +22,7 @@ CASES = [
     (maintenance.source_purge, maintenance.SOURCE_PURGE_SQL),
     (maintenance.audience_attach, maintenance.AUDIENCE_ATTACH_SQL),
     (maintenance.audience_export, maintenance.AUDIENCE_EXPORT_SQL),
+    (maintenance.segment_coverage, maintenance.SEGMENT_COVERAGE_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (plans.unanswered_requests, plans.UNANSWERED_REQUESTS_SQL),
     (plans.reply_failure_report, plans.REPLY_FAILURE_REPORT_SQL),
     (plans.unmapped_reasons, plans.UNMAPPED_REASONS_SQL),
+    (plans.answer_latency, plans.ANSWER_LATENCY_SQL),
 ]
 
 
