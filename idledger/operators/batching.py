@@ -6,7 +6,7 @@ is cut into batches with ``rnk_num = floor(rec_num / size) + 1``, so batch 1
 holds ``size - 1`` keys.
 
 A global ``row_number()`` over the whole key set would move every key into one
-task.  :func:`number_keys` instead range-partitions the keys, counts each
+task.  :func:`number_rows` instead range-partitions the rows, counts each
 partition, and adds a per-partition offset taken from a running sum over the
 (tiny) table of partition counts.
 """
@@ -56,36 +56,44 @@ def pending_keys(ledger: DataFrame) -> DataFrame:
     return pending_emails(ledger).unionByName(pending_phones(ledger))
 
 
-def number_keys(keys: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Adds ``rec_num`` = 1, 2, ... per ``src_typ`` in ascending ``request_key`` order.
+def number_rows(df: DataFrame, order: list[str], groups: list[str] | None = None,
+                partitions: int | None = None, name: str = "rec_num") -> DataFrame:
+    """Adds ``name`` = 1, 2, ... per ``groups`` in ascending ``order`` (rows distinct on both).
 
-    Range partitioning sorts the keys across ``partitions`` tasks; each row's
+    Range partitioning sorts the rows across ``partitions`` tasks; each row's
     position inside its sorted partition comes from the partition-local part of
     ``monotonically_increasing_id``.  The result is checkpointed so that the
-    sampled range bounds, and so the positions, are fixed before the per-partition
-    counts are taken.  The counts table has at most two rows per partition, a
-    bound set by ``partitions`` itself, so broadcasting it is safe.
+    sampled range bounds, and so the positions, are fixed before the
+    per-partition counts are taken.  The counts table has at most one row per
+    partition and group value, a bound set by ``partitions``, so broadcasting it
+    is safe; no task ever sees more than its own range of rows.
     """
-    spark = keys.sparkSession
+    groups = list(groups or [])
+    spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        keys.repartitionByRange(n, "src_typ", "request_key")
-        .sortWithinPartitions("src_typ", "request_key")
+        df.repartitionByRange(n, *groups, *order)
+        .sortWithinPartitions(*groups, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33))
         .checkpoint(eager=True)
     )
-    counts = ranged.groupBy("src_typ", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy("src_typ").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (
-        ranged.join(F.broadcast(offsets), ["src_typ", "_pid"])
-        .withColumn("rec_num", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long"))
+        ranged.join(F.broadcast(offsets), [*groups, "_pid"])
+        .withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long"))
         .drop("_pid", "_pos", "_n", "_first", "_before")
     )
 
 
+def number_keys(keys: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Adds ``rec_num`` = 1, 2, ... per ``src_typ`` in ascending ``request_key`` order."""
+    return number_rows(keys, ["request_key"], ["src_typ"], partitions)
+
+
 def batch_size(src_typ, sizes: dict[str, int]):
     expr = None
     for typ, size in sizes.items():
@@ -121,19 +129,17 @@ def request_payloads(batched: DataFrame, run_ts: int) -> DataFrame:
     )
 
 
-def lane_assign(batches: DataFrame, lanes: int = LANES) -> DataFrame:
+def lane_assign(batches: DataFrame, lanes: int = LANES, partitions: int | None = None) -> DataFrame:
     """Round-robin lanes for the distinct ``(src_typ, rnk_num)`` batches.
 
     ``rec_num`` counts batches by type then batch number; ``lane = rec_num % lanes``
-    so the first batch goes to lane 1.  The window runs over batch keys only
-    (one row per batch of up to 25,000 identifiers), never identifier rows.
+    so the first batch goes to lane 1.  Numbered like the keys, so no task holds
+    every batch.
     """
-    order = Window.orderBy("src_typ", "rnk_num")
-    return (
-        batches.select("src_typ", "rnk_num").distinct()
-        .withColumn("rec_num", F.row_number().over(order).cast("long"))
-        .withColumn("lane", F.pmod(F.col("rec_num"), F.lit(lanes)).cast("int"))
-    )
+    distinct = batches.select("src_typ", "rnk_num").distinct()
+    return (number_rows(distinct, ["src_typ", "rnk_num"], partitions=partitions)
+            .withColumn("lane", F.pmod(F.col("rec_num"), F.lit(lanes)).cast("int"))
+            .select("src_typ", "rnk_num", "rec_num", "lane"))
 
 
 def merge_staged(queue: DataFrame) -> DataFrame:
