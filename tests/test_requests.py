@@ -30,7 +30,7 @@ def test_matches_sql(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_request_generation_parses_to_oracle(spark, folder):
+def test_request_generation_parses_to_sql_result(spark, folder):
     d = data_dir(folder)
     got = {(r.src_typ, r.rnk_num, r.time): json.loads(r.payload) for r in plans.request_generation(spark, d).collect()}
     want = {(t, n, ts): json.loads(p) for ts, t, n, p in duck(d).execute(plans.REQUEST_GENERATION_SQL).fetchall()}
