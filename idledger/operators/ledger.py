@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idledger.functions.keys import PENDING, request_key
+from idledger.functions.keys import PENDING, PHONE, request_key
 from idledger.operators.sizing import broadcast_if_small
 from idledger.schemas import LEDGER_COLUMNS, PROV
 
@@ -50,13 +50,32 @@ def upsert(ledger: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def _answer_side(answers: DataFrame) -> DataFrame:
-    return small_side(answers.select(F.col("identifier").alias(KEY), F.col("advertising_id").alias("_aid"),
-                                     F.col("bucket_id").alias("_bid")).where(F.col(KEY).isNotNull()))
+    """Answers restated in ``src_data`` terms, so the ledger is joined on its raw value.
+
+    A ledger row's key is its ``src_data``, except for a phone without '+', whose
+    key is '+' followed by it.  So an answer ``i`` can match the raw value ``i``
+    (``_plus`` false) and, when ``i`` starts with '+', the raw value ``i[1:]`` of
+    such a phone (``_plus`` true).  Joining on the raw value lets a ledger that
+    is stored bucketed by ``src_data`` be read without a shuffle.
+    """
+    a = answers.select("identifier", F.col("advertising_id").alias("_aid"), F.col("bucket_id").alias("_bid")).where(
+        F.col("identifier").isNotNull())
+    direct = a.select(F.col("identifier").alias("_sd"), F.lit(False).alias("_plus"), "_aid", "_bid")
+    added = a.where(F.startswith("identifier", F.lit("+"))).select(
+        F.substring("identifier", 2, 1 << 30).alias("_sd"), F.lit(True).alias("_plus"), "_aid", "_bid")
+    return small_side(direct.unionByName(added))
+
+
+def _answer_match(ledger: DataFrame, a: DataFrame):
+    phone = F.coalesce(ledger["src_typ"] == PHONE, F.lit(False))
+    plus = F.instr(ledger["src_data"], "+") > 0
+    same_form = F.when(a["_plus"], phone & ~plus).otherwise(~phone | plus)
+    return (ledger["src_data"] == a["_sd"]) & same_form
 
 
 def _joined(ledger: DataFrame, a: DataFrame, run_ts: int, flag: int) -> DataFrame:
-    return with_key(ledger).join(a, KEY).select(
-        F.lit(run_ts).cast("long").alias("time"), *PROV,
+    return ledger.join(a, _answer_match(ledger, a)).select(
+        F.lit(run_ts).cast("long").alias("time"), *[ledger[c] for c in PROV],
         F.col("_aid").alias("advertising_id"), F.col("_bid").alias("bucket_id"),
         F.lit(flag).cast("int").alias("is_current"),
     ).dropDuplicates(PROV)
@@ -73,13 +92,14 @@ def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -
 
 def unanswered(ledger: DataFrame, answers: DataFrame) -> DataFrame:
     """Ledger rows whose request key matches no answer, unchanged."""
-    return with_key(ledger).join(_answer_side(answers), KEY, "left_anti").select(*LEDGER_COLUMNS)
+    a = _answer_side(answers)
+    return ledger.join(a, _answer_match(ledger, a), "left_anti").select(*LEDGER_COLUMNS)
 
 
 def reconcile(ledger: DataFrame, answers: DataFrame, run_ts: int) -> DataFrame:
     """The ledger after answers are applied: answered keys become current."""
     a = _answer_side(answers)
-    kept = with_key(ledger).join(a, KEY, "left_anti").select(*LEDGER_COLUMNS)
+    kept = ledger.join(a, _answer_match(ledger, a), "left_anti").select(*LEDGER_COLUMNS)
     return kept.unionByName(_joined(ledger, a, run_ts, 1))
 
 

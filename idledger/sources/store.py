@@ -8,6 +8,11 @@ Parquet has no row-level delete or update, so the ledger is kept as versions:
   (request building, pending reports) skip the much larger current part.
 * ``ledger/delta/<version>/<run>`` rows appended by collect runs after that base.
 
+With ``ledger_buckets`` set, each version is also bucketed by ``src_data`` (a
+catalog table over the version's folder, registered again in a new session),
+so the per-run joins on the identifier value read the ledger already
+partitioned and shuffle only the other side.
+
 The current ledger is the newest complete base plus its deltas.  Before any
 rewrite, an optional seed frame stands in for the base.  History and archives
 are partitioned by ``run_id`` and written with dynamic partition overwrite, so
@@ -17,6 +22,8 @@ the only module that writes.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,11 +53,12 @@ def version_suffix(run_ts: int, run_id: str) -> str:
 
 class Store:
     def __init__(self, spark: SparkSession, root: str, seed_ledger: DataFrame | None = None,
-                 max_records_per_file: int = 500_000):
+                 max_records_per_file: int = 500_000, ledger_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_ledger = seed_ledger
         self.max_records_per_file = max_records_per_file
+        self.ledger_buckets = ledger_buckets
 
     # -- plain tables ---------------------------------------------------------
     def path(self, name: str) -> str:
@@ -153,7 +161,7 @@ class Store:
         if v == SEED:
             base = self.seed_ledger if self.seed_ledger is not None else self.spark.createDataFrame([], schemas.LEDGER)
         else:
-            base = self.spark.read.schema(schemas.LEDGER).parquet(f"{self.path('ledger/base')}/{v}")
+            base = self._read_base(v)
         base = base.select(*schemas.LEDGER_COLUMNS)
         deltas = [d for d in self._deltas(v) if exclude_run is None or not d.endswith(f"/{exclude_run}")]
         if deltas:
@@ -184,6 +192,25 @@ class Store:
         target = f"{self.path('ledger/delta')}/{self.ledger_version()}/{run_id}"
         self._writer(rows.select(*schemas.LEDGER_COLUMNS), "overwrite").parquet(target)
 
+    def _table_name(self, version: str) -> str:
+        digest = hashlib.sha1(f"{self.root}/{version}".encode("utf-8")).hexdigest()[:16]
+        return f"idledger_ledger_{digest}"
+
+    def _read_base(self, version: str) -> DataFrame:
+        """A complete version: through its bucketed table when it has one."""
+        path = f"{self.path('ledger/base')}/{version}"
+        buckets = fs.read_text(self.spark, f"{path}/_BUCKETS")
+        if not buckets:
+            return self.spark.read.schema(schemas.LEDGER).parquet(path)
+        name = self._table_name(version)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.LEDGER.fields)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (is_current) "
+                f"CLUSTERED BY (src_data) SORTED BY (src_data) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return self.spark.table(name)
+
     def write_ledger(self, ledger: DataFrame, run_ts: int, run_id: str) -> str:
         """Writes a complete new ledger version; it becomes current once committed.
 
@@ -191,10 +218,18 @@ class Store:
         write order.  One writer per store is assumed.
         """
         v = f"{len(self._bases()) + 1:08d}-{version_suffix(run_ts, run_id)}"
-        (self._writer(ledger.select(*schemas.LEDGER_COLUMNS), "overwrite")
-         .partitionBy("is_current").parquet(f"{self.path('ledger/base')}/{v}"))
+        path = f"{self.path('ledger/base')}/{v}"
+        out = ledger.select(*schemas.LEDGER_COLUMNS)
+        if not self.ledger_buckets:
+            self._writer(out, "overwrite").partitionBy("is_current").parquet(path)
+            return v
+        n = int(self.ledger_buckets)
+        # One shuffle by the bucket hash, so each task writes whole buckets.
+        (self._writer(out.repartition(n, "src_data"), "overwrite")
+         .partitionBy("is_current").bucketBy(n, "src_data").sortBy("src_data")
+         .option("path", path).saveAsTable(self._table_name(v)))
+        fs.write_text(self.spark, f"{path}/_BUCKETS", str(n))
         return v
 
     def read_ledger_version(self, run_ts: int, run_id: str) -> DataFrame:
-        return self.spark.read.schema(schemas.LEDGER).parquet(
-            f"{self.path('ledger/base')}/{self._find_version(run_ts, run_id)}")
+        return self._read_base(self._find_version(run_ts, run_id))

@@ -10,6 +10,8 @@ from idledger.operators import ledger as led
 from idledger.plans import audits, collect, reconcile, source_checks
 from idledger.sources.tables import read_table
 
+import pytest
+
 from conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -80,3 +82,61 @@ def test_pending_reads_prune_ledger_versions(spark):
     store.write_ledger(store.ledger(), 1, "r1")
     text = plan(batching.pending_keys(store.ledger()))
     assert "PartitionFilters: [isnotnull(is_current" in text and "(is_current" in text
+
+
+@pytest.fixture
+def no_broadcast(spark, monkeypatch):
+    """Plans as they are when the sides are too large to broadcast."""
+    monkeypatch.setattr(led, "BROADCAST_ROWS", 0)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_bucketed_ledger_is_not_shuffled(spark, no_broadcast):
+    from pyspark.sql import functions as F
+
+    from idledger.session import new_run_dir
+    from idledger.sources.store import Store
+
+    d = data_dir("sf0.01")
+    store = Store(spark, new_run_dir(spark, "bucketed"), seed_ledger=read_table(spark, d, "id_ledger"), ledger_buckets=8)
+    store.write_ledger(store.ledger(), 1, "r1")
+    ledger = store.ledger()
+    assert ledger.count() == read_table(spark, d, "id_ledger").count()
+    sends = read_table(spark, d, "email_send").select(F.col("profile_id").cast("string").alias("src_id"),
+                                                       F.col("email").alias("src_data"))
+    novelty = plan(collect_ops.new_only(sends, ledger))
+    assert "Bucketed: true" in novelty and novelty.count("Exchange hashpartitioning") == 1
+    answers = rp.latest_answers(read_table(spark, d, "map_replies"))
+    rewrite = plan(led.reconcile(ledger, answers, 1))
+    assert "Bucketed: true" in rewrite
+    # No exchange has the ledger scan below it before the joins: only the
+    # answers (and, after the join, the replaced rows) are shuffled.
+    assert not any(reads_ledger(sub) for sub in shuffled_subtrees(rewrite))
+    assert not any(reads_ledger(sub) for sub in shuffled_subtrees(novelty))
+
+
+def reads_ledger(subtree: str) -> bool:
+    """True when a ledger scan sits below this node with no join in between."""
+    return "FileScan" in subtree and "src_id_col#" in subtree and "Join" not in subtree
+
+
+def shuffled_subtrees(text: str) -> list[str]:
+    """The plan text below each Exchange node."""
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        at = line.find("Exchange ")
+        if at < 0:
+            continue
+        sub = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :|+-")) <= at:
+                break
+            sub.append(nxt)
+        out.append("\n".join(sub))
+    return out
