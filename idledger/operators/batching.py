@@ -20,9 +20,11 @@ from idledger.functions.keys import EMAIL, PHONE, is_email, phone_key
 from idledger.functions.replies import build_payload, payload_keys
 from idledger.session import shared_dir
 
+# Identifiers per request: 20,000 emails or 25,000 phones (the service's size limits).
 EMAIL_BATCH = 20_000
 PHONE_BATCH = 25_000
 SIZES = {EMAIL: EMAIL_BATCH, PHONE: PHONE_BATCH}
+# Concurrent callers the service accepts.
 LANES = 10
 
 
