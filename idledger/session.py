@@ -59,8 +59,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_utc(spark: SparkSession) -> None:
-    """Dates and ISO texts are computed in UTC whatever the session default."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
