@@ -67,7 +67,7 @@ class Store:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Rows of a working table; an empty frame when it was never written."""
         p = self.path(name)
-        if not fs.has_data_files(self.spark, p):
+        if not fs.exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(p)
 
