@@ -1,0 +1 @@
+"""Column expressions shared by the jobs: request keys, reply and payload JSON."""

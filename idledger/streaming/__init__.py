@@ -1,0 +1 @@
+"""Structured Streaming versions of collect, rotation and reconcile."""
