@@ -129,6 +129,27 @@ class Store:
                 made.append(name)
         return made
 
+    def register(self, database: str) -> list[str]:
+        """Creates ``database`` and catalog tables over the working tables, if absent.
+
+        The tables point at the store's folders (nothing is copied), so SQL users
+        see what the jobs write.  Safe to repeat; run-partitioned tables pick up
+        new runs with ``ALTER TABLE ... RECOVER PARTITIONS``.
+        """
+        self.bootstrap()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        names = []
+        for name, schema in WORKING_TABLES.items():
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            partitioned = "run_id" in schema.fieldNames()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+                f"{'PARTITIONED BY (run_id) ' if partitioned else ''}LOCATION '{self.path(name)}'")
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+            names.append(f"{database}.{name}")
+        return names
+
     # -- the ledger -----------------------------------------------------------
     def _bases(self) -> list[str]:
         base = self.path("ledger/base")

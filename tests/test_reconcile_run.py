@@ -39,3 +39,15 @@ def test_repeating_a_run_adds_nothing(spark):
     plans.run_reconcile(store, answers, 100, "r1")
     again = {r.table_name: r.n_rows for r in plans.run_counts(store, "r1").collect()}
     assert first == again
+
+
+def test_working_tables_registered_in_catalog(spark):
+    d = data_dir("sf0.001")
+    store = plans.seeded_store(spark, d, "catalog")
+    from idledger.functions import replies as rp
+    from idledger.sources.tables import read_table
+    plans.run_reconcile(store, rp.latest_answers(read_table(spark, d, "map_replies")), 100, "r1")
+    names = store.register("idledger_test_db")
+    assert "idledger_test_db.history" in names and store.register("idledger_test_db") == names
+    n = spark.sql("SELECT count(*) AS n FROM idledger_test_db.requests_archive WHERE run_id = 'r1'").first().n
+    assert n == read_table(spark, d, "request_queue").count()
