@@ -53,12 +53,14 @@ def version_suffix(run_ts: int, run_id: str) -> str:
 
 class Store:
     def __init__(self, spark: SparkSession, root: str, seed_ledger: DataFrame | None = None,
-                 max_records_per_file: int = 500_000, ledger_buckets: int | None = None):
+                 max_records_per_file: int = 500_000, ledger_buckets: int | None = None,
+                 bucket_write_splits: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_ledger = seed_ledger
         self.max_records_per_file = max_records_per_file
         self.ledger_buckets = ledger_buckets
+        self.bucket_write_splits = bucket_write_splits
 
     # -- plain tables ---------------------------------------------------------
     def path(self, name: str) -> str:
@@ -244,9 +246,15 @@ class Store:
         if not self.ledger_buckets:
             self._writer(out, "overwrite").partitionBy("is_current").parquet(path)
             return v
-        n = int(self.ledger_buckets)
-        # One shuffle by the bucket hash, so each task writes whole buckets.
-        (self._writer(out.repartition(n, "src_data"), "overwrite")
+        n, k = int(self.ledger_buckets), int(self.bucket_write_splits)
+        # Each task writes one slice of one bucket: the bucket id is Spark's own
+        # (murmur3 of src_data, modulo n), and every bucket is cut into k slices by
+        # a hash of the whole row, so a hot value (a placeholder address on a third
+        # of all rows) is written by k tasks instead of one.
+        bucket = F.pmod(F.hash("src_data"), F.lit(n))
+        slice_ = F.pmod(F.hash(*schemas.LEDGER_COLUMNS), F.lit(k))
+        laid_out = out.withColumn("_wp", (bucket * k + slice_).cast("int")).repartitionById(n * k, "_wp").drop("_wp")
+        (self._writer(laid_out, "overwrite")
          .partitionBy("is_current").bucketBy(n, "src_data").sortBy("src_data")
          .option("path", path).saveAsTable(self._table_name(v)))
         fs.write_text(self.spark, f"{path}/_BUCKETS", str(n))

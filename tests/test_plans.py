@@ -140,3 +140,22 @@ def shuffled_subtrees(text: str) -> list[str]:
             sub.append(nxt)
         out.append("\n".join(sub))
     return out
+
+
+def test_bucketed_write_splits_hot_values(spark):
+    from pyspark.sql import functions as F
+
+    from idledger import schemas
+    from idledger.session import new_run_dir
+    from idledger.sources.store import Store
+
+    # Made-up ledger where one placeholder value holds most rows.
+    rows = [(1, "d", "t", "pid", str(i), "c", "EMAIL", "no-reply@x.io" if i % 4 else f"u{i}@x.io", "A", "b", 1)
+            for i in range(400)]
+    store = Store(spark, new_run_dir(spark, "hot"), seed_ledger=spark.createDataFrame(rows, schemas.LEDGER),
+                  ledger_buckets=4, bucket_write_splits=3)
+    store.write_ledger(store.ledger(), 1, "r1")
+    back = store.ledger()
+    assert back.count() == 400
+    files = back.where(F.col("src_data") == "no-reply@x.io").select(F.input_file_name().alias("f")).distinct().count()
+    assert files == 3
