@@ -63,18 +63,29 @@ def _source_values(spark: SparkSession, data_dir: str, sources: list[cfg.Source]
     return out
 
 
+def source_pairs(tables: F.Column) -> F.Column:
+    """Every ``(a, b)`` with ``a`` before ``b`` in a sorted array of table names."""
+    return F.flatten(F.transform(tables, lambda a, i: F.transform(
+        F.slice(tables, i + 2, F.size(tables) - i - 1),
+        lambda b: F.struct(a.alias("src_tbl_a"), b.alias("src_tbl_b")))))
+
+
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values shared by each pair of enabled sources, zero pairs included.
 
-    Each source's values are made distinct first, so a value meets itself once
-    per source in the self-join, however often a source repeats it.
+    One shuffle by value: each value gets the sorted set of sources holding it,
+    combined partially on the map side, so a value repeated a million times
+    (the placeholder address) leaves each task as one row.  The set has at most
+    one entry per configured source.  Values are then counted per set (a table
+    with one row per combination of sources that occurs), and only those counts
+    are expanded into source pairs; no per-value pairs and no self-join.
     """
     sources = cfg.load_sources(spark, data_dir)
-    values = _source_values(spark, data_dir, sources).select("src_tbl", "value").distinct()
-    a, b = values.alias("a"), values.alias("b")
-    shared = (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.src_tbl") < F.col("b.src_tbl")))
-              .groupBy(F.col("a.src_tbl").alias("src_tbl_a"), F.col("b.src_tbl").alias("src_tbl_b"))
-              .agg(F.count(F.lit(1)).alias("shared_values")))
+    values = _source_values(spark, data_dir, sources)
+    per_value = values.groupBy("value").agg(F.array_sort(F.collect_set("src_tbl")).alias("tables"))
+    per_set = per_value.where(F.size("tables") > 1).groupBy("tables").agg(F.count(F.lit(1)).alias("n"))
+    shared = (per_set.select(F.inline(source_pairs(F.col("tables"))), "n")
+              .groupBy("src_tbl_a", "src_tbl_b").agg(F.sum("n").alias("shared_values")))
     names = sorted({s.src_tbl for s in sources})
     pairs = spark.createDataFrame(list(combinations(names, 2)), "src_tbl_a string, src_tbl_b string")
     return pairs.join(shared, ["src_tbl_a", "src_tbl_b"], "left").select(

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from idledger.plans import run_log, source_checks
 from idledger.sources.config import Source
@@ -47,3 +48,12 @@ def test_validation_stops_on_bad_source(spark):
         source_checks.validate_sources(spark, d, [Source("db", "sms_contacts", "profile_id", "no_such_column", "PHONE")])
     with pytest.raises(SourceError, match="db.missing_table"):
         source_checks.validate_sources(spark, d, [Source("db", "missing_table", "null", "email", "EMAIL")])
+
+
+def test_source_pairs_of_small_and_empty_sets(spark):
+    rows = [([],), (["a"],), (["a", "b"],), (["a", "b", "c", "d"],)]
+    df = spark.createDataFrame(rows, "tables array<string>")
+    got = [sorted((p.src_tbl_a, p.src_tbl_b) for p in r.pairs)
+           for r in df.select(source_checks.source_pairs(F.col("tables")).alias("pairs")).collect()]
+    want = [sorted((a, b) for i, a in enumerate(t) for b in t[i + 1:]) for (t,) in rows]
+    assert got == want
