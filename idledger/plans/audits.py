@@ -145,6 +145,23 @@ def pending_age(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("src_data").alias("n_values"))
 
 
+def stale_backlog_by_bucket(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS) -> DataFrame:
+    """Stale rows (old mapping kept after a rotation) per salt bucket, with how
+    long the oldest has waited for a new answer.
+
+    A long wait on a bucket means its identifiers keep failing to map again, so
+    consumers filtering on current rows lose them.  One aggregation by bucket,
+    combined partially on the map side; the distinct value count splits a hot
+    bucket by value first.
+    """
+    stale = _ledger(spark, data_dir).where(_is_zero() & (F.col("advertising_id") != PENDING))
+    return stale.groupBy("bucket_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("src_data").alias("n_values"),
+        F.min("time").alias("oldest_time"),
+    ).withColumn("max_wait_days", F.floor((F.lit(run_ts) - F.col("oldest_time")) / 86400).cast("long"))
+
+
 def email_domain(c: str) -> F.Column:
     """Text after the last '@', ASCII letters lower-cased; NULL without '@'."""
     return F.when(F.instr(F.col(c), "@") > 0, F.translate(F.substring_index(F.col(c), "@", -1), UPPER, LOWER))
@@ -261,6 +278,12 @@ FROM (SELECT *, floor((1735689600 - time) / 86400) AS a FROM id_ledger WHERE is_
 GROUP BY 1, 2
 """
 
+STALE_BACKLOG_BY_BUCKET_SQL = """
+SELECT bucket_id, count(*) AS n_rows, count(DISTINCT src_data) AS n_values, min(time) AS oldest_time,
+       CAST(floor((1735689600 - min(time)) / 86400) AS BIGINT) AS max_wait_days
+FROM id_ledger WHERE is_current = 0 AND advertising_id <> 'PENDING' GROUP BY bucket_id
+"""
+
 EMAIL_DOMAIN_MIX_SQL = """
 SELECT CASE WHEN strpos(src_data, '@') > 0
             THEN translate(regexp_extract(src_data, '@([^@]*)$', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')

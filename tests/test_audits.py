@@ -13,6 +13,7 @@ CASES = [
     (audits.ledger_integrity_check, audits.LEDGER_INTEGRITY_CHECK_SQL),
     (audits.ledger_repair, audits.LEDGER_REPAIR_SQL),
     (audits.pending_age, audits.PENDING_AGE_SQL),
+    (audits.stale_backlog_by_bucket, audits.STALE_BACKLOG_BY_BUCKET_SQL),
     (audits.email_domain_mix, audits.EMAIL_DOMAIN_MIX_SQL),
     (audits.placeholder_identifiers, audits.PLACEHOLDER_IDENTIFIERS_SQL),
     (audits.bucket_skew_report, audits.BUCKET_SKEW_REPORT_SQL),
