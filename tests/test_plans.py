@@ -45,6 +45,13 @@ def test_no_single_partition_exchange_or_python(spark):
         assert not any(node in text for node in PYTHON_NODES), name
 
 
+def test_overlap_shuffles_values_once_and_never_joins_them(spark):
+    text = plan(source_checks.source_overlap(spark, data_dir("sf0.01")))
+    assert text.count("hashpartitioning(value") == 1
+    assert "partial_collect_set" in text
+    assert "Join [value" not in text
+
+
 def test_window_filter_reaches_the_scan(spark):
     d = data_dir("sf0.01")
     sends = collect.loaded_between(read_table(spark, d, "email_send"), 1733011200, 1735689600)
