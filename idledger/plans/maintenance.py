@@ -82,10 +82,16 @@ def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The folder name is a copy of the segment; the segment itself stays a data
     column, so values a folder name cannot hold (an empty text) survive intact.
+    Rows are range-partitioned by (segment, advertising_id) before the write:
+    each task covers a contiguous slice and writes to the one or few segment
+    folders it spans (instead of every task writing a file into every folder),
+    and a segment holding a third of all rows is spread over many tasks.
     """
     out = segment_ids(read_table(spark, data_dir, "audience_profiles"), read_table(spark, data_dir, "id_ledger"))
     target = new_run_dir(spark, "audience-export")
-    out.withColumn("segment_folder", F.col("segment")).write.mode("overwrite").partitionBy("segment_folder").parquet(target)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = out.withColumn("segment_folder", F.col("segment")).repartitionByRange(n, "segment", "advertising_id")
+    laid_out.write.mode("overwrite").partitionBy("segment_folder").parquet(target)
     back = spark.read.schema("segment string, advertising_id string, n_profiles bigint").parquet(target)
     return back.select("segment", "advertising_id", "n_profiles")
 
