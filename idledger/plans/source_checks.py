@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idledger.functions.keys import EMAIL, PHONE, is_e164, is_email, phone_key
-from idledger.operators.collect import new_only
+from idledger.operators.collect import known_values
 from idledger.session import new_run_dir
 from idledger.sources import config as cfg
 from idledger.sources.scan import SourceError, open_source, source_values
@@ -95,17 +95,19 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def identifier_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct values per source, and how many are not in the ledger yet.
 
-    Values are counted with HyperLogLog sketches (no distinct shuffle); the
-    novelty test is the same exact anti join collect uses.
+    Values are counted with HyperLogLog sketches (no distinct shuffle).  The
+    sources are scanned once: a left join to the ledger's distinct values marks
+    each row as known or new (the distinct side has one row per value, so no
+    row is repeated), and both sketches are built in the same aggregation.
     """
     sources = cfg.load_sources(spark, data_dir)
     values = _source_values(spark, data_dir, sources)
-    fresh = new_only(values, read_table(spark, data_dir, "id_ledger"), "value")
-    total = values.groupBy("src_db", "src_tbl").agg(F.approx_count_distinct("value", rsd).alias("approx_values"))
-    new = fresh.groupBy("src_db", "src_tbl").agg(F.approx_count_distinct("value", rsd).alias("approx_new"))
-    return total.join(new, ["src_db", "src_tbl"], "left").select(
-        "src_db", "src_tbl", F.col("approx_values").cast("double").alias("approx_values"),
-        F.coalesce(F.col("approx_new"), F.lit(0)).cast("double").alias("approx_new"))
+    known = known_values(read_table(spark, data_dir, "id_ledger")).withColumnRenamed("src_data", "_known")
+    marked = values.join(known, values["value"] == known["_known"], "left")
+    fresh = F.when(F.col("_known").isNull(), F.col("value"))
+    return marked.groupBy("src_db", "src_tbl").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_values"),
+        F.approx_count_distinct(fresh, rsd).cast("double").alias("approx_new"))
 
 
 def validation_reason(src_typ: str) -> F.Column:
