@@ -174,22 +174,35 @@ class Store:
         root = f"{self.path('ledger/delta')}/{version}"
         return [f"{root}/{r}" for r in fs.list_dirs(self.spark, root) if fs.exists(self.spark, f"{root}/{r}/_SUCCESS")]
 
-    def ledger(self, exclude_run: str | None = None) -> DataFrame:
-        """The current ledger: newest complete base (or the seed) plus its deltas.
+    def ledger_parts(self, exclude_run: str | None = None) -> list[DataFrame]:
+        """The current ledger as separate parts: the base, then its deltas if any.
 
-        ``exclude_run`` leaves out one run's own delta, for a run that is being
-        repeated and must not see its earlier output.
+        A union of the two loses the base's bucketing, so jobs that only ask
+        "is this value anywhere in the ledger" test each part on its own and read
+        a bucketed base without shuffling it.  ``exclude_run`` as for :meth:`ledger`.
         """
         v = self.ledger_version()
         if v == SEED:
             base = self.seed_ledger if self.seed_ledger is not None else self.spark.createDataFrame([], schemas.LEDGER)
         else:
             base = self._read_base(v)
-        base = base.select(*schemas.LEDGER_COLUMNS)
+        parts = [base.select(*schemas.LEDGER_COLUMNS)]
         deltas = [d for d in self._deltas(v) if exclude_run is None or not d.endswith(f"/{exclude_run}")]
         if deltas:
-            base = base.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(*deltas))
-        return base
+            parts.append(self.spark.read.schema(schemas.LEDGER).parquet(*deltas))
+        return parts
+
+    def ledger(self, exclude_run: str | None = None) -> DataFrame:
+        """The current ledger: newest complete base (or the seed) plus its deltas.
+
+        ``exclude_run`` leaves out one run's own delta, for a run that is being
+        repeated and must not see its earlier output.
+        """
+        parts = self.ledger_parts(exclude_run)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def has_delta(self, run_id: str) -> bool:
         return fs.exists(self.spark, f"{self.path('ledger/delta')}/{self.ledger_version()}/{run_id}/_SUCCESS")

@@ -2,6 +2,7 @@
 Python on the data path outside dispatch, filters and pruning reach the scan."""
 
 import base64
+from collections import Counter
 
 from idledger.functions import replies as rp
 from idledger.operators import batching, envelopes
@@ -127,6 +128,30 @@ def test_bucketed_ledger_is_not_shuffled(spark, no_broadcast):
     assert not any(reads_ledger(sub) for sub in shuffled_subtrees(novelty))
 
 
+def test_bucketed_base_is_not_shuffled_once_collect_appended(spark, no_broadcast):
+    from pyspark.sql import functions as F
+
+    from idledger.session import new_run_dir
+    from idledger.sources.store import Store
+
+    d = data_dir("sf0.01")
+    store = Store(spark, new_run_dir(spark, "bucketed-delta"), seed_ledger=read_table(spark, d, "id_ledger"),
+                  ledger_buckets=8)
+    store.write_ledger(store.ledger(), 1, "r1")
+    collect.run_collect(spark, d, store, "c1", 2)
+    parts = store.ledger_parts()
+    assert len(parts) == 2
+    sends = read_table(spark, d, "email_send").select(F.col("profile_id").cast("string").alias("src_id"),
+                                                       F.col("email").alias("src_data"))
+    novelty = plan(collect_ops.new_only(sends, parts))
+    assert "Bucketed: true" in novelty
+    assert not any("Bucketed: true" in sub and "Join" not in sub for sub in shuffled_subtrees(novelty))
+    ledger_values = {r.src_data for r in store.ledger().select("src_data").collect()}
+    got = collect_ops.new_only(sends, parts).collect()
+    want = [r for r in sends.collect() if r.src_data not in ledger_values]
+    assert Counter(map(tuple, got)) == Counter(map(tuple, want))
+
+
 def reads_ledger(subtree: str) -> bool:
     """True when a ledger scan sits below this node with no join in between."""
     return "FileScan" in subtree and "src_id_col#" in subtree and "Join" not in subtree
