@@ -51,3 +51,37 @@ def test_working_tables_registered_in_catalog(spark):
     assert "idledger_test_db.history" in names and store.register("idledger_test_db") == names
     n = spark.sql("SELECT count(*) AS n FROM idledger_test_db.requests_archive WHERE run_id = 'r1'").first().n
     assert n == read_table(spark, d, "request_queue").count()
+
+
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_reconcile_over_base_and_deltas_equals_whole_ledger(spark, buckets):
+    from collections import Counter
+
+    from idledger import schemas
+    from idledger.functions import replies as rp
+    from idledger.operators import ledger as led
+    from idledger.plans import collect
+    from idledger.session import new_run_dir
+    from idledger.sources.store import Store
+    from idledger.sources.tables import read_table
+
+    d = data_dir("odd")
+    store = Store(spark, new_run_dir(spark, "parts"), seed_ledger=read_table(spark, d, "id_ledger"),
+                  ledger_buckets=buckets)
+    store.write_ledger(store.ledger(), 1, "base")
+    collect.run_collect(spark, d, store, "c1", 2)
+    assert len(store.ledger_parts()) == 2
+    whole = store.ledger().collect()
+    answers = rp.latest_answers(read_table(spark, d, "map_replies"))
+    # Answers for some of the values collect has just appended, made up for the test.
+    fresh = store.read_delta("c1").select("src_data").distinct().orderBy("src_data").limit(25).selectExpr(
+        "src_data AS identifier", "'aid-new' AS advertising_id", "'bucket-new' AS bucket_id")
+    answers = answers.select("identifier", "advertising_id", "bucket_id").unionByName(fresh)
+    frozen = spark.createDataFrame(answers.collect(), answers.schema)
+    whole_df = spark.createDataFrame(whole, schemas.LEDGER)
+    want_ledger = Counter(map(tuple, led.reconcile(whole_df, frozen, 7).collect()))
+    want_history = Counter(map(tuple, led.answer_join(whole_df, frozen, 7, -1).collect()))
+    after = plans.run_reconcile(store, frozen, 7, "r1")
+    assert Counter(map(tuple, after.select(*schemas.LEDGER_COLUMNS).collect())) == want_ledger
+    history = store.read_run("history", schemas.HISTORY, "r1").select(*schemas.LEDGER_COLUMNS)
+    assert Counter(map(tuple, history.collect())) == want_history
