@@ -103,6 +103,22 @@ def reconcile(ledger: DataFrame, answers: DataFrame, run_ts: int) -> DataFrame:
     return kept.unionByName(_joined(ledger, a, run_ts, 1))
 
 
+def each_part(parts: list[DataFrame], fn) -> DataFrame:
+    """``fn`` applied to every ledger part, results combined.
+
+    Exact for the reconcile rewrites: a delta holds only values that were in
+    neither the base nor an earlier delta when it was collected, so no sighting
+    is in two parts and de-duplicating per part equals de-duplicating the
+    whole ledger.  Kept apart, a bucketed base joins the answers on its
+    identifier without being shuffled, also when the answers are too many to
+    broadcast.
+    """
+    out = fn(parts[0])
+    for part in parts[1:]:
+        out = out.unionByName(fn(part))
+    return out
+
+
 def pending_delete(ledger: DataFrame, answers: DataFrame) -> DataFrame:
     """Drops pending rows that were answered; only pending rows are shuffled."""
     a = small_side(answers.select(F.col("identifier").alias(KEY)).where(F.col(KEY).isNotNull()).distinct())

@@ -146,10 +146,8 @@ def test_bucketed_base_is_not_shuffled_once_collect_appended(spark, no_broadcast
     novelty = plan(collect_ops.new_only(sends, parts))
     assert "Bucketed: true" in novelty
     assert not any("Bucketed: true" in sub and "Join" not in sub for sub in shuffled_subtrees(novelty))
-    from idledger.plans.reconcile_run import each_part
-
     answers = rp.latest_answers(read_table(spark, d, "map_replies"))
-    rewrite = plan(each_part(parts, lambda part: led.reconcile(part, answers, 1)))
+    rewrite = plan(led.each_part(parts, lambda part: led.reconcile(part, answers, 1)))
     assert "Bucketed: true" in rewrite
     assert not any("Bucketed: true" in sub and "Join" not in sub for sub in shuffled_subtrees(rewrite))
     ledger_values = {r.src_data for r in store.ledger().select("src_data").collect()}
