@@ -53,9 +53,27 @@ def pending_phones(ledger: DataFrame) -> DataFrame:
     )
 
 
+def sent_key(src_typ: str = "src_typ", src_data: str = "src_data"):
+    """The key a pending row is sent under: a well-formed email as stored, a
+    phone in its '+' form; NULL for anything else (never sent)."""
+    typ = F.col(src_typ)
+    return (F.when((typ == EMAIL) & is_email(src_data), F.col(src_data))
+            .when(typ == PHONE, phone_key(src_data)))
+
+
 def pending_keys(ledger: DataFrame) -> DataFrame:
-    """All keys the next run sends: ``(src_typ, request_key)``, distinct."""
-    return pending_emails(ledger).unionByName(pending_phones(ledger))
+    """All keys the next run sends: ``(src_typ, request_key)``, distinct.
+
+    The same keys as :func:`pending_emails` plus :func:`pending_phones`, from one
+    read of the pending rows and one de-duplication.
+    """
+    return (
+        pending(ledger)
+        .where(F.col("src_typ").isin(EMAIL, PHONE))
+        .select("src_typ", sent_key().alias("request_key"))
+        .where(F.col("request_key").isNotNull())
+        .distinct()
+    )
 
 
 def number_rows(df: DataFrame, order: list[str], groups: list[str] | None = None,
