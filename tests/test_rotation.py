@@ -20,6 +20,7 @@ CASES = [
     (plans.rotation_impact, plans.ROTATION_IMPACT_SQL),
     (plans.bucket_snapshot, plans.BUCKET_SNAPSHOT_SQL),
     (plans.stamped_append, plans.STAMPED_APPEND_SQL),
+    (plans.rotation_lag, plans.ROTATION_LAG_SQL),
 ]
 
 
