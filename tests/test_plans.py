@@ -76,6 +76,12 @@ def test_secret_not_in_plan(spark):
     assert bytes(range(40, 72)).hex() not in text.lower()
 
 
+def test_pending_keys_read_the_ledger_once(spark):
+    text = plan(batching.pending_keys(read_table(spark, data_dir("sf0.01"), "id_ledger")))
+    assert text.count("FileScan") == 1
+    assert text.count("Exchange hashpartitioning") == 1
+
+
 def test_numbering_has_no_global_window(spark):
     keys = batching.pending_keys(read_table(spark, data_dir("sf0.01"), "id_ledger"))
     text = plan(batching.batch_assign(keys))
