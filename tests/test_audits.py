@@ -42,3 +42,19 @@ def test_integrity_check_can_fail_the_run(spark):
     if failing:
         with pytest.raises(audits.LedgerCheckFailed):
             audits.ledger_integrity_check(spark, d, fail_on=tuple(failing[:1]))
+
+
+def test_export_writes_each_segment_from_few_tasks(spark):
+    from pyspark.sql import functions as F
+
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = maintenance.audience_export(spark, data_dir("sf0.01"))
+        files = out.select(F.input_file_name().alias("f")).distinct().count()
+        segments = out.select("segment").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert segments > 1
+    assert files <= tasks + segments
