@@ -8,7 +8,7 @@ from idledger.functions import replies as rp
 from idledger.operators import batching, envelopes
 from idledger.operators import collect as collect_ops
 from idledger.operators import ledger as led
-from idledger.plans import audits, collect, reconcile, source_checks
+from idledger.plans import audits, collect, reconcile, rotation, source_checks
 from idledger.sources.tables import read_table
 
 import pytest
@@ -36,6 +36,8 @@ def ledger_sized(spark, d):
         "placeholders": audits.placeholder_identifiers(spark, d),
         "overlap": source_checks.source_overlap(spark, d),
         "unanswered": reconcile.unanswered_requests(spark, d),
+        "stale_backlog": audits.stale_backlog_by_bucket(spark, d),
+        "rotation_lag": rotation.rotation_lag(spark, d),
     }
 
 
