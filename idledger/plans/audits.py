@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from idledger.functions.keys import EMAIL, PENDING, PHONE, is_e164, is_email, phone_key
 from idledger.operators.clusters import clusters
+from idledger.operators.ledger import each_part
 from idledger.schemas import PROV
 from idledger.session import new_run_dir
 from idledger.sources.store import Store
@@ -121,7 +122,12 @@ def ledger_integrity_check(spark: SparkSession, data_dir: str, fail_on: tuple[st
 
 
 def repaired(ledger: DataFrame) -> DataFrame:
-    """One row per sighting: the greatest (is_current, time, advertising_id, bucket_id)."""
+    """One row per sighting: the greatest (is_current, time, advertising_id, bucket_id).
+
+    Grouping by the sighting includes the identifier, so a ledger part bucketed
+    by identifier is compacted without a shuffle; parts are repaired one by one
+    (:func:`idledger.operators.ledger.each_part`).
+    """
     best = F.max(F.struct("is_current", "time", "advertising_id", "bucket_id")).alias("_w")
     return ledger.groupBy(*PROV).agg(best).select(
         F.col("_w.time").alias("time"), *PROV, F.col("_w.advertising_id").alias("advertising_id"),
@@ -132,7 +138,7 @@ def ledger_repair(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_
     """Compacts ``id_ledger`` and writes it as a new ledger version; returns it."""
     store = Store(spark, new_run_dir(spark, "repair"), seed_ledger=_ledger(spark, data_dir))
     run_id = f"repair-{uuid.uuid4().hex[:8]}"
-    store.write_ledger(repaired(store.ledger()), run_ts, run_id)
+    store.write_ledger(each_part(store.ledger_parts(), repaired), run_ts, run_id)
     return store.ledger()
 
 

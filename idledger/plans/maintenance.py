@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idledger.functions.keys import PENDING
+from idledger.operators.ledger import each_part
 from idledger.operators.sizing import broadcast_if_small
 from idledger.schemas import LEDGER_COLUMNS
 from idledger.session import new_run_dir
@@ -37,7 +38,7 @@ def purged(ledger: DataFrame, retired: DataFrame) -> DataFrame:
 
 def _rewrite(spark: SparkSession, data_dir: str, label: str, run_ts: int, fn) -> DataFrame:
     store = Store(spark, new_run_dir(spark, label), seed_ledger=read_table(spark, data_dir, "id_ledger"))
-    store.write_ledger(fn(store.ledger()), run_ts, f"{label}-{uuid.uuid4().hex[:8]}")
+    store.write_ledger(each_part(store.ledger_parts(), fn), run_ts, f"{label}-{uuid.uuid4().hex[:8]}")
     return store.ledger()
 
 

@@ -134,6 +134,8 @@ def test_bucketed_ledger_is_not_shuffled(spark, no_broadcast):
     # answers (and, after the join, the replaced rows) are shuffled.
     assert not any(reads_ledger(sub) for sub in shuffled_subtrees(rewrite))
     assert not any(reads_ledger(sub) for sub in shuffled_subtrees(novelty))
+    # Compaction groups by the sighting, which includes the bucketing column.
+    assert "Exchange" not in plan(audits.repaired(ledger))
 
 
 def test_bucketed_base_is_not_shuffled_once_collect_appended(spark, no_broadcast):
