@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import Row
 
@@ -85,3 +87,25 @@ def test_stamped_append_caps_rows_per_file(spark):
     assert sum(r["count"] for r in per_file) == 600
     assert max(r["count"] for r in per_file) <= 100
     assert {r.time for r in out.select("time").distinct().collect()} == {1735689600}
+
+
+def test_rotation_lag_bands_at_their_edges(spark, tmp_path):
+    poll = 1_730_000_000  # made-up poll time
+    day = 86_400
+
+    def iso(seconds, suffix=""):
+        return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S") + suffix
+
+    # (bucket, last_updated, expected band); every value is made up for the test.
+    cases = [("b0", iso(poll + 60), "ahead"), ("b1", iso(poll - 10), "0"), ("b2", iso(poll - day, "Z"), "1"),
+             ("b3", iso(poll - 7 * day) + ".500", "2-7"), ("b4", iso(poll - 8 * day), "8-30"),
+             ("b5", iso(poll - 30 * day), "8-30"), ("b6", iso(poll - 31 * day), "31+"),
+             ("b7", "not a time", "unknown"), ("b7", None, "unknown"), ("b1", iso(poll - 20), "0")]
+    feed = spark.createDataFrame([(poll, b, t) for b, t, _ in cases], schemas.INPUTS["bucket_feed"])
+    feed.write.parquet(str(tmp_path / "bucket_feed.parquet"))
+    got = {r.lag_band: (r.n_reports, r.n_buckets) for r in plans.rotation_lag(spark, str(tmp_path)).collect()}
+    want = {}
+    for band in {c[2] for c in cases}:
+        rows = [b for b, _, e in cases if e == band]
+        want[band] = (len(rows), len(set(rows)))
+    assert got == want
