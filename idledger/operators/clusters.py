@@ -1,19 +1,15 @@
-"""Connected components of profiles linked through shared advertising ids.
-
-The graph is kept bipartite (profile -- advertising id) instead of expanding
-each id into all pairs of its profiles, so a placeholder id held by a million
-profiles costs a million edges, not a trillion pairs.  Labels are the least
-profile id reachable, found by min-label propagation:
-
-* each advertising id takes the least label of its profiles,
-* each profile takes the least label of its advertising ids,
-* pointer jumping: a profile also takes the label of its label,
-
-until no label changes.  Every step is a join plus a ``min`` aggregation that
-combines partially on the map side; a hot advertising id only makes one side of
-a join skewed, which adaptive execution splits.  Each round is checkpointed to
-the shared folder, so the lineage stays one round long and a lost executor
-costs at most one round.
+"""Connected components by contraction, and profiles clustered by shared advertising ids.
+
+Each round every node joins the neighbour (or itself) that a hash, drawn anew per
+round, puts first.  Nodes that joined the same one become a single node, repeated
+edges are dropped, and the next round works on the smaller graph.  Whatever the
+order of the ids along a chain, about half the nodes or more go in each round, so
+the number of rounds grows with the logarithm of the longest chain and needs no
+limit.  The rounds' choices are then followed backwards, smallest graph first.
+
+Every step is a join or a ``min`` that combines on the map side.  Tables are
+checkpointed before they are joined: a lost executor costs a round at most, and
+both sides of each join are dealt anew, so adaptive execution can split a hot node.
 """
 
 from __future__ import annotations
@@ -24,35 +20,52 @@ from pyspark.sql import functions as F
 from idledger.session import shared_dir
 
 
-def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(node, label)``: ``label`` is the least node of the node's component.
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, label)`` for every node that has a link: ``label`` is the least node that links lead to.
 
-    ``edges`` has columns ``node`` (bigint) and ``group`` (any type); two nodes
-    are linked when they share a group.
+    Links with a NULL end are left out; a node linked only to itself is its own component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = edges.select("node", "group").where(F.col("node").isNotNull() & F.col("group").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.groupBy("node").agg(F.min("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_label = e.join(labels, "node").groupBy("group").agg(F.min("label").alias("label"))
-        node_label = e.join(group_label, "group").groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (node_label.alias("n")
-                  .join(node_label.select(F.col("node").alias("_via"), F.col("label").alias("_l2")).alias("j"),
-                        F.col("n.label") == F.col("j._via"), "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label")))
-        new = jumped.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def clusters(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    shared_dir(links.sparkSession)
+    ends = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    first = ends.distinct().checkpoint()
+    edges, steps = first.where("a != b"), []
+    while not edges.isEmpty():
+        def rank(node, turn=len(steps)):
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("at"), F.col(node).alias("id"))
+
+        both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
+        best = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
+        joined = best.select(F.col("a").alias("node"), F.least("best", rank("a"))["id"].alias("up")).checkpoint()
+        steps.append(joined)
+        ua, ub = (joined.select(F.col("node").alias(x), F.col("up").alias(f"u{x}")) for x in "ab")
+        edges = (edges.join(ua, "a").join(ub, "b").where("ua != ub")
+                 .select(F.least("ua", "ub").alias("a"), F.greatest("ua", "ub").alias("b")).distinct().checkpoint())
+    alone = first.where("a = b").select(F.col("a").alias("node"))
+    if not steps:
+        return alone.select("node", F.col("node").alias("label"))
+    labels = steps.pop()
+    while steps:
+        later = labels.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        labels = steps.pop().join(later, "up", "left").select("node", F.coalesce("top", "up").alias("up")).checkpoint()
+    least = labels.groupBy("up").agg(F.min("node").alias("label")).checkpoint()
+    linked = labels.join(least, "up").select("node", "label")
+    return linked.union(alone.join(linked, "node", "left_anti").select("node", F.col("node").alias("label")))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: ``label`` is the least node that shares a group with the node, directly or over others.
+
+    ``edges`` has ``node`` (bigint) and ``group`` (any type).  Each group links its nodes to its least one,
+    so a placeholder id held by a million profiles costs a million links, not a trillion pairs.
+    """
+    shared_dir(edges.sparkSession)
+    e = edges.select("node", "group").where(F.col("node").isNotNull() & F.col("group").isNotNull()).distinct().checkpoint()
+    least = e.groupBy("group").agg(F.min("node").alias("least")).checkpoint()
+    return connected_components(e.join(least, "group"), "node", "least")
+
+
+def clusters(edges: DataFrame) -> DataFrame:
     """``(node, cluster_id, cluster_size)`` for every node of ``edges``."""
-    labels = components(edges, max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = components(edges).checkpoint()
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return labels.join(sizes, "label").select("node", F.col("label").alias("cluster_id"), "cluster_size")

@@ -1,6 +1,6 @@
 import pytest
 
-from idledger.operators.clusters import clusters
+from idledger.operators.clusters import clusters, connected_components
 from idledger.plans import audits
 
 from conftest import data_dir, duck
@@ -51,3 +51,18 @@ def test_long_chain_settles(spark):
     rows = [(i, f"g{i}") for i in range(60)] + [(i + 1, f"g{i}") for i in range(59)]
     got = {r.node: (r.cluster_id, r.cluster_size) for r in clusters(spark.createDataFrame(rows, "node bigint, group string")).collect()}
     assert got == {i: (0, 60) for i in range(60)}
+
+
+def test_settles_in_few_rounds_whatever_the_order_of_ids(spark):
+    # The chain 0, 999, 998, ..., 1: following the least neighbour moves a label one step a round.
+    chain = [0, *range(999, 0, -1)]
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
+    before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    got = {(r.node, r.label) for r in connected_components(links).collect()}
+    assert got == {(i, 0) for i in range(1000)}
+    assert spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before < 300  # some ten jobs a round
+
+
+def test_lone_and_null_links(spark):
+    links = spark.createDataFrame([(1, 1), (2, 3), (3, 3), (None, 4), (5, None)], "a bigint, b bigint")
+    assert {(r.node, r.label) for r in connected_components(links).collect()} == {(1, 1), (2, 2), (3, 2)}
