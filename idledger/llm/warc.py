@@ -35,6 +35,7 @@ from pyspark.sql.datasource import (
     EqualTo,
     In,
     InputPartition,
+    IsNotNull,
     WriterCommitMessage,
 )
 
@@ -168,11 +169,14 @@ class WarcReader(DataSourceReader):
         self.path, self.columns = options["path"], [f.name for f in schema.fields]
         self.split_bytes = int(options.get("split_bytes", 128 << 20))
         self.equal: dict[str, set] = {}
+        self.present: set[str] = set()
 
     def pushFilters(self, filters):
         for f in filters:
-            column = f.attribute[0] if isinstance(f, (EqualTo, EqualNullSafe, In)) and len(f.attribute) == 1 else None
-            if column in HEADERS and column != "payload_length":
+            column = f.attribute[0] if isinstance(f, (EqualTo, EqualNullSafe, In, IsNotNull)) and len(f.attribute) == 1 else None
+            if column in HEADERS and isinstance(f, IsNotNull):
+                self.present.add(column)
+            elif column in HEADERS and column != "payload_length":
                 values = set(f.value) if isinstance(f, In) else {f.value}
                 self.equal[column] = self.equal.get(column, values) & values
             else:
@@ -195,8 +199,13 @@ class WarcReader(DataSourceReader):
             return
         store, folder = file_system(self.path)
         tests = [(HEADERS[c], values) for c, values in self.equal.items()]
+        present = [HEADERS[c] for c in self.present]
+
+        def wanted(head: dict) -> bool:
+            return all(head.get(n) in v for n, v in tests) and all(n in head for n in present)
+
         with store.open_input_file(f"{folder}/{partition.path}") as stream:
-            for row in decode_records(stream, partition.start, partition.stop, lambda h: all(h.get(n) in v for n, v in tests), "payload" in self.columns):
+            for row in decode_records(stream, partition.start, partition.stop, wanted, "payload" in self.columns):
                 yield tuple(row[c] for c in self.columns)
 
 
