@@ -19,21 +19,21 @@ store.  Columns:
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idledger.llm import textbytes as tb
+
 SHARD_IDS = 1 << 20
-ROUNDS = 6
+ROUNDS = 4
 RULES_PER_ROUND = 1024
 LEAST_COUNT = 64
-SLOTS = 1 << 20
-MOST_WORDS = 600_000  # kept tokenized by a worker
+SLOTS = 1 << 18
+MOST_WORDS = 3 << 19  # kept tokenized by a worker
 
 SCHEMA = ("part int, start long, doc_ids array<long>, counts array<long>, n_ids long, base int, "
           "rules binary, lengths binary, wide boolean, sequence binary")
@@ -54,31 +54,31 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS, per_round: int = RULES_PER_R
         size = base + len(rules)
         pairs = seq[:-1] * size + seq[1:]
         slot = (pairs * 0x9E3779B1 >> 7) & (SLOTS - 1)
-        count = np.bincount(slot, minlength=SLOTS)
-        hot = count[slot] >= least  # only these can be frequent enough
-        values, often = np.unique(pairs[hot], return_counts=True)
-        best = np.argsort(-often, kind="stable")[: 4 * per_round]
+        known = np.zeros(SLOTS, dtype=np.int64)
+        known[slot] = pairs  # one pair stands for each slot; another gets its turn when that one is gone
+        own = known[slot] == pairs
+        count = np.bincount(slot[own], minlength=SLOTS)
+        best = np.flatnonzero(count >= least)
+        best = best[np.argsort(-count[best], kind="stable")][: 4 * per_round]
         side: dict[int, int] = {}
         chosen = []
-        for pair, n in zip(values[best].tolist(), often[best].tolist(), strict=True):
-            a, b = divmod(pair, size)
-            if n < least or len(chosen) == per_round:
-                break
+        for at, a, b in zip(best.tolist(), *(x.tolist() for x in np.divmod(known[best], size)), strict=True):
             if a != b and side.get(a, 0) != 1 and side.get(b, 1) != 0:
                 side[a], side[b] = 0, 1
-                chosen.append(pair)
+                chosen.append(at)
+                if len(chosen) == per_round:
+                    break
         if not chosen:
             break
-        chosen = np.sort(np.array(chosen))
-        place = np.flatnonzero(hot)
-        at = np.minimum(np.searchsorted(chosen, pairs[place]), len(chosen) - 1)
-        hit = chosen[at] == pairs[place]
-        place, at = place[hit], at[hit]  # no two overlap: no id is both left and right
-        seq[place] = size + at
+        rule = np.full(SLOTS, -1, dtype=np.int64)
+        rule[chosen] = np.arange(len(chosen))
+        made = rule[slot]
+        place = np.flatnonzero((made >= 0) & own)  # no two overlap: no id is both left and right
+        seq[place] = size + made[place]
         keep = np.ones(len(seq), dtype=bool)
         keep[place + 1] = False
         seq = seq[keep]
-        rules = np.concatenate([rules, np.stack(np.divmod(chosen, size), axis=1)])
+        rules = np.concatenate([rules, np.stack(np.divmod(known[chosen], size), axis=1)])
     return base, rules, seq
 
 
@@ -136,15 +136,41 @@ def encode_shard(part: int, start: int, doc_ids: list, ids: list[np.ndarray]) ->
     }
 
 
-#: Lower-case letters that the tokenizer's normaliser leaves as they are, between optional ASCII punctuation.
-PLAIN = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Bytes that end a run of letters.  Within words that hold other characters, an apostrophe say, nothing is split.
+LETTER = np.zeros(256, dtype=bool)
+LETTER[ord("a") : ord("z") + 1] = LETTER[0x80:] = True
+#: Lead byte of the letters from U+00C0 to U+00FF, and the second bytes of the two signs among them.
+LATIN, SIGNS = 0xC3, (0x97, 0xB7)
+
+
+def units(data: np.ndarray, offsets: np.ndarray) -> tb.Words:
+    """Pieces of lower-case texts that the vocabulary encodes on their own: runs of letters, runs of others, or odd words."""
+    words = tb.split(data, offsets, tb.NOT_SPACE)
+    if not len(words.starts):
+        return words
+    high = data >= 0x80
+    lead = data == LATIN
+    after = np.zeros(len(data), dtype=bool)
+    after[1:] = lead[:-1]
+    odd = (high & ~lead & ~after) | (data == ord("'")) | (after & np.isin(data, SIGNS))
+    strange = np.add.reduceat(np.append(odd, False).astype(np.int32), np.stack([words.starts, words.ends], axis=1).ravel())[::2] > 0
+    letter = LETTER[data]
+    change = np.zeros(len(data), dtype=bool)
+    change[1:] = letter[1:] != letter[:-1]
+    change[words.starts] = True
+    border = np.flatnonzero(change)
+    word = np.searchsorted(words.starts, border, "right") - 1
+    inside = (word >= 0) & (border < words.ends[word]) & (~strange[word] | (border == words.starts[word]))
+    starts, word = border[inside], word[inside]
+    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[word])
+    return tb.Words(starts, ends, np.searchsorted(starts, offsets))
 
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary that never joins ids across white space.
+    """Encodes texts with a vocabulary that joins no ids across white space or the ends of letter runs.
 
-    Each worker keeps the ids of the words that it has seen, so the library encodes a word once.  A plain
-    word with punctuation around it is made of the ids of its parts.
+    Each worker keeps the ids of the pieces that it has seen, found by their 64-bit hash, so the library
+    encodes a piece once.
     """
 
     def __init__(self, path: str):
@@ -152,32 +178,61 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _encode(self, new: list[str], to: dict[str, bytes]) -> None:
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            to[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > MOST_WORDS:
-            self.words.clear()
-            self.parts = {"": b""}
-        split = {w: m.groups() for w in words if (m := PLAIN.fullmatch(w))}
-        split = {w: (a, b.lower(), c) for w, (a, b, c) in split.items()}
-        self._encode([w for w in words if w not in split], self.words)
-        self._encode(list(set(chain.from_iterable(split.values())) - self.parts.keys()), self.parts)
-        parts = self.parts
-        for word, (a, b, c) in split.items():
-            self.words[word] = parts[a] + parts[b] + parts[c]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        texts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set(chain.from_iterable(texts)) - self.words.keys()
-        if new:
-            self._learn(new)
-        ids = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(ids, t)), dtype="<u4") for t in texts]
+        self._clear()
+
+    def _clear(self, room: int = MOST_WORDS) -> None:
+        slots = 1 << (2 * max(room, MOST_WORDS)).bit_length()
+        self.keys, self.entry = np.zeros(slots, dtype=np.uint64), np.zeros(slots, dtype=np.int32)
+        self.begin, self.ids, self.n = np.zeros(slots // 2, dtype=np.int64), np.zeros(slots, dtype=np.uint32), 0
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each hash, or -1."""
+        out, rest = np.full(len(hashes), -1, dtype=np.int64), np.arange(len(hashes))
+        slot = (hashes & np.uint64(len(self.keys) - 1)).view(np.int64)
+        while len(rest):
+            key = self.keys[slot]
+            hit = key == hashes[rest]
+            out[rest[hit]] = self.entry[slot[hit]]
+            on = ~hit & (key != 0)
+            rest, slot = rest[on], (slot[on] + 1) & (len(self.keys) - 1)
+        return out
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        for h, found in zip(hashes.tolist(), self.library.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+            slot = h & (len(self.keys) - 1)
+            while self.keys[slot]:
+                slot = (slot + 1) & (len(self.keys) - 1)
+            ids, at = found.ids, int(self.begin[self.n])
+            if at + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), dtype=np.uint32)])
+            self.keys[slot], self.entry[slot] = h, self.n
+            self.ids[at : at + len(ids)] = ids
+            self.n += 1
+            self.begin[self.n] = at + len(ids)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        out = []
+        for chunk in tb.chunks(texts):
+            data = tb.LOWER[chunk.data]
+            words = units(data, chunk.offsets)
+            hashes = np.maximum(tb.span_hashes(tb.byte_sums(data), words.starts, words.ends), 1)
+            entry = self._find(hashes)
+            if (entry < 0).any():
+                new, first = np.unique(hashes[entry < 0], return_index=True)
+                if self.n + len(new) > MOST_WORDS:
+                    new, first = np.unique(hashes, return_index=True)
+                    self._clear(len(new))  # one very long text may need more room
+                else:
+                    first = np.flatnonzero(entry < 0)[first]
+                self._learn(new, [data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first], strict=True)])
+                entry = self._find(hashes)
+            begin = self.begin[entry]
+            n = self.begin[entry + 1] - begin
+            upto = np.concatenate(([0], np.cumsum(n)))
+            ids = self.ids[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], n)]
+            borders = upto[words.of]
+            out.extend(ids[a:b] for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True))
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -201,7 +256,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, part
             for at in range(0, batch.num_rows, 128):
                 piece = batch.slice(at, 128)
                 part = piece.column(2)[0].as_py()
-                for doc_id, own in zip(piece.column(0).to_pylist(), words.encode(piece.column(1).to_pylist()), strict=True):
+                for doc_id, own in zip(piece.column(0).to_pylist(), words.encode(piece.column(1)), strict=True):
                     doc_ids.append(doc_id)
                     ids.append(np.concatenate([own, end]))
                     held += len(own) + 1

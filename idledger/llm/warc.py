@@ -49,6 +49,7 @@ HEADERS = {
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 MAGIC = b"\x1f\x8b\x08"
 READ = 1 << 20
+PROBE = 1 << 12  # bytes that surely unpack to the first few of a record
 SALTS = 16
 
 
@@ -93,7 +94,7 @@ def decode_records(stream, start: int, stop: int, wanted=lambda head: True, payl
         at, data = at + found, data[found:]
         if at >= stop:
             return
-        while len(data) < 64 and (more := stream.read(READ)):
+        while len(data) < PROBE and (more := stream.read(READ)):
             data += more
         try:
             probe = zlib.decompressobj(31).decompress(data, 5)

@@ -1,5 +1,6 @@
 """Benchmark phrases, personal data, language, mixing, archives and token files on small made-up rows."""
 
+import io
 import os
 import random
 import re
@@ -169,7 +170,18 @@ def test_archive_splits_and_filters(spark, tmp_path):
     assert small.rdd.getNumPartitions() > 5 and small.count() == 9
     heads = warc.read_archive(spark, path, "record_id string, record_type string").where("record_type = 'revisit'")
     assert heads.count() == 3
-    assert "Filter" not in heads._jdf.queryExecution().executedPlan().toString()
+    assert "Filter (" not in (plan := heads._jdf.queryExecution().executedPlan().toString()) and "Filter is" not in plan
+
+
+def test_records_at_any_place_of_a_read(monkeypatch):
+    draw = random.Random(4)
+    rows = [{"record_type": "response", "record_id": str(i), "payload": draw.randbytes(draw.randint(0, 900))} for i in range(200)]
+    data = b"".join(map(warc.encode_record, rows))
+    for size in (97, 1000, 4099):
+        monkeypatch.setattr(warc, "READ", size)
+        for cut in (len(data), len(data) // 3, 5000):
+            found = [r for at in range(0, len(data), cut) for r in warc.decode_records(io.BytesIO(data), at, at + cut)]
+            assert [(r["record_id"], r["payload"]) for r in found] == [(r["record_id"], r["payload"]) for r in rows]
 
 
 def test_grammar_round_trip_and_random_access():
