@@ -27,10 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint").distinct()
-    marked = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return marked.dropDuplicates(["doc_id"])
+    return simhash.one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,10 +38,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target shares."""
-    sizes = saved(docs.select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
-    copies = mixing.take_copies(sizes, saved(mixing.source_targets(sizes), "targets")).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(saved(copies, "copies"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    key = F.xxhash64("text")
+    sizes = saved(docs.select("doc_id", key.alias("text_hash"), "source", mixing.word_count().alias("size")), "sizes")
+    copies = mixing.take_copies(sizes, saved(mixing.source_targets(sizes), "targets")).where("copies > 0")
+    copies = saved(copies.select("doc_id", "text_hash", "copies").dropDuplicates(["doc_id", "text_hash"]), "copies")
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (key == copies["text_hash"])
+    repeated = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies["copies"])))
+    return repeated.select(*(docs[c] for c in docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -176,19 +176,37 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _grouped(docs: DataFrame, distance: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, text hash and fingerprint; and each fingerprint's group with its least id and first row."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+    prints = saved(with_fingerprint(rows, length=length).drop("text"), "simhash")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tie")
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.min(place).alias("place"))
+    links = saved(fingerprint_links(nodes.select("fingerprint"), distance), "simhash-links")
+    labels = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    members = nodes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    members = saved(members, "simhash-members")
+    firsts = members.groupBy("label").agg(F.min("least").alias("component_id"), F.min("place").alias("first"))
+    return prints, saved(members.select("label", "fingerprint").join(firsts, "label"), "simhash-classes")
+
+
 def near_duplicate_groups(docs: DataFrame, distance: int = DISTANCE, length: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed) and ``component_id``, the least id that links lead to.
 
     Documents with equal fingerprints are one node, so large groups of copies cost nothing more.  Texts
-    without words share fingerprint zero and are linked like any others.  Null ids never name a component
-    unless it has no other.
+    without words share fingerprint zero and are linked like any others.  Null ids never name a group; one
+    that has no other is named null.
     """
-    prints = saved(with_fingerprint(docs.select("doc_id", "text"), length=length).drop("text"), "simhash")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    links = saved(fingerprint_links(nodes.select("fingerprint"), distance), "simhash-links")
-    labels = connected_components(links, "a", "b")
-    members = nodes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    members = saved(members, "simhash-members")
-    least = members.groupBy("label").agg(F.min("least").alias("component_id"))
-    classes = saved(members.join(least, "label").select("fingerprint", "component_id"), "simhash-classes")
+    prints, classes = _grouped(docs, distance, length)
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, distance: int = DISTANCE, length: int = SHINGLE) -> DataFrame:
+    """The row with the least id of each group of near-duplicates, all columns kept; null ids only if there is no other.
+
+    Of several texts with that id the one with the least hash stays, and of rows alike in both, any one.
+    """
+    firsts = _grouped(docs, distance, length)[1].select("first.doc_id", "first.tie").distinct()
+    key = F.xxhash64("text")
+    rows = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]) & (key == firsts["tie"]), "left_semi")
+    return rows.withColumn("_text_hash", key).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
