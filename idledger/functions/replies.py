@@ -9,15 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from idledger import schemas
 from idledger.functions.keys import EMAIL, PHONE
 
 
+def only_item(text: Column | str) -> Column:
+    """A JSON object as text of an array of one; NULL unless the text ends as an object does.
+
+    Spark's JSON functions stop at the end of the first document.  Inside an array, whatever follows it is an error.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(F.endswith(F.btrim(c, F.lit(" \t\r\n")), F.lit("}")), F.concat(F.lit("["), c, F.lit("]")))
+
+
 def parse_reply(body: Column | str) -> Column:
-    """Reply text as a struct; NULL fields when it does not parse."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, schemas.MAPPING_REPLY)
+    """Reply text as a struct; NULL when it isn't exactly one JSON object."""
+    found = F.from_json(only_item(body), T.ArrayType(schemas.MAPPING_REPLY), {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
 def with_parsed(replies: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def _joined(ledger: DataFrame, a: DataFrame, run_ts: int, flag: int) -> DataFram
         F.lit(run_ts).cast("long").alias("time"), *[ledger[c] for c in PROV],
         F.col("_aid").alias("advertising_id"), F.col("_bid").alias("bucket_id"),
         F.lit(flag).cast("int").alias("is_current"),
-    ).dropDuplicates(PROV)
+    ).repartition(*PROV).dropDuplicates(PROV)  # dealt anew, so the join may be split at a hot value
 
 
 def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -> DataFrame:

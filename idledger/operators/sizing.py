@@ -1,6 +1,6 @@
 """Size-checked broadcasting.
 
-A side is broadcast only when a bounded count proves it small; otherwise the
+A side is broadcast only when a count proves it small; otherwise the
 join is left to a shuffle (and to adaptive execution, which may still switch it
 to a broadcast once real sizes are known).
 """
@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idledger.session import shared_dir
+
 DEFAULT_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+    The side is saved first, so it is computed once and counting moves no rows.
+    A saved side is dealt anew by the join, which lets adaptive execution split
+    a hot key of the other side.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_dir(df.sparkSession)
+    side = df.checkpoint()
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -334,11 +334,28 @@ FROM id_ledger WHERE is_current = 0 GROUP BY 1, 2, 3, 4
 """
 
 
+def ledger_history_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reconcile run: the different ledger rows it replaced, and the sightings that became current."""
+    sighting = ["src_db", "src_tbl", "src_id_col", "src_id", "src_col", "src_typ", "src_data"]
+    replaced = read_table(spark, data_dir, "history").groupBy("run_id", *sighting, "advertising_id", "bucket_id").agg(F.lit(1).alias("n"))
+    current = replaced.groupBy("run_id", *sighting).agg(F.sum("n").alias("n"))
+    return current.groupBy("run_id").agg(F.sum("n").alias("n_replaced"), F.count(F.lit(1)).alias("n_current"))
+
+
+LEDGER_HISTORY_BY_RUN_SQL = """
+WITH r AS (SELECT DISTINCT run_id, src_db, src_tbl, src_id_col, src_id, src_col, src_typ, src_data, advertising_id, bucket_id FROM history),
+c AS (SELECT DISTINCT run_id, src_db, src_tbl, src_id_col, src_id, src_col, src_typ, src_data FROM history)
+SELECT run_id, n_replaced, n_current
+FROM (SELECT run_id, count(*) AS n_replaced FROM r GROUP BY 1)
+JOIN (SELECT run_id AS id, count(*) AS n_current FROM c GROUP BY 1) ON run_id IS NOT DISTINCT FROM id
+"""
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles grouped into clusters linked, transitively, by shared current ids."""
     rows = _ledger(spark, data_dir).where(
         _is_current() & (F.col("src_id_col") == "profile_id") & F.col("src_id").isNotNull()
         & (F.col("advertising_id") != PENDING))
-    edges = rows.select(F.col("src_id").try_cast("long").alias("node"), F.col("advertising_id").alias("group"))
+    edges = rows.select(F.col("src_id").cast("long").alias("node"), F.col("advertising_id").alias("group"))
     out = clusters(edges)
     return out.select(F.col("node").alias("profile_id"), "cluster_id", F.col("cluster_size").cast("long"))

@@ -176,8 +176,8 @@ def answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = queue.groupBy("src_typ", "rnk_num").agg(F.min("time").alias("staged_at"))
     replies = rp.with_parsed(_replies(spark, data_dir)).select(
         "src_typ", "rnk_num", F.unix_seconds("received_at").alias("at"), F.col("mapped").isNotNull().alias("ok"))
-    joined = staged.join(replies, ["src_typ", "rnk_num"], "left").where(
-        F.col("at").isNull() | (F.col("at") >= F.col("staged_at")))
+    later = [staged[c] == replies[c] for c in ("src_typ", "rnk_num")] + [replies["at"] >= staged["staged_at"]]
+    joined = staged.join(replies, later, "left").select(staged["*"], "at", "ok")
     first = joined.groupBy("src_typ", "rnk_num", "staged_at").agg(
         F.min(F.when(F.col("ok"), F.col("at"))).alias("answered_at"))
     tries = joined.join(first.select("src_typ", "rnk_num", "answered_at"), ["src_typ", "rnk_num"]).groupBy(
@@ -319,8 +319,8 @@ r AS (SELECT src_typ, rnk_num, epoch(received_at)::BIGINT AS at_s,
              coalesce(http_status = 200 AND json_valid(body)
                       AND json_type(json_extract(body, '$.body.mapped')) = 'ARRAY', false) AS ok
       FROM map_replies),
-j AS (SELECT s.*, r.at_s, r.ok FROM s LEFT JOIN r ON r.src_typ = s.src_typ AND r.rnk_num = s.rnk_num
-      WHERE r.at_s IS NULL OR r.at_s >= s.staged_at),
+j AS (SELECT s.*, r.at_s, r.ok FROM s LEFT JOIN r
+      ON r.src_typ = s.src_typ AND r.rnk_num = s.rnk_num AND r.at_s >= s.staged_at),
 f AS (SELECT src_typ, rnk_num, staged_at, min(at_s) FILTER (WHERE ok) AS answered_at FROM j GROUP BY 1, 2, 3)
 SELECT f.src_typ, f.rnk_num, f.staged_at, f.answered_at, f.answered_at - f.staged_at AS latency_seconds,
        (SELECT count(*) FROM j WHERE j.src_typ = f.src_typ AND j.rnk_num = f.rnk_num AND NOT j.ok

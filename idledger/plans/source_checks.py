@@ -105,9 +105,11 @@ def identifier_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01
     known = known_values(read_table(spark, data_dir, "id_ledger")).withColumnRenamed("src_data", "_known")
     marked = values.join(known, values["value"] == known["_known"], "left")
     fresh = F.when(F.col("_known").isNull(), F.col("value"))
-    return marked.groupBy("src_db", "src_tbl").agg(
+    counts = marked.groupBy("src_db", "src_tbl").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_values"),
         F.approx_count_distinct(fresh, rsd).cast("double").alias("approx_new"))
+    names = spark.createDataFrame(sorted({(s.src_db, s.src_tbl) for s in sources}), "src_db string, src_tbl string")
+    return names.join(counts, ["src_db", "src_tbl"], "left").fillna(0.0)
 
 
 def validation_reason(src_typ: str) -> F.Column:

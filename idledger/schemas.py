@@ -93,6 +93,7 @@ INPUTS: dict[str, StructType] = {
     "app_signups": APP_SIGNUPS,
     "sms_contacts": SMS_CONTACTS,
     "id_ledger": LEDGER,
+    "history": HISTORY,
     "bucket_feed": BUCKET_FEED,
     "request_queue": REQUESTS,
     "map_replies": MAP_REPLIES,

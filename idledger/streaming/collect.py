@@ -30,7 +30,8 @@ def collect_stream(spark: SparkSession, data_dir: str, store: Store, source: cfg
         if store.has_delta(run_id):
             return
         rows = provenance_project(source_values(batch, source), source, batch_seconds())
-        store.append_ledger(collect_new_rows(rows, store.ledger_parts(exclude_run=run_id)), run_id)
+        store.append_ledger(collect_new_rows(rows, store.ledger_parts(exclude_run=run_id),
+                                        save_known=not store.ledger_buckets), run_id)
 
     run_available(stream_table(spark, data_dir, source.src_tbl, max_files_per_trigger), process, checkpoint)
 

@@ -19,6 +19,7 @@ CASES = [
     (audits.bucket_skew_report, audits.BUCKET_SKEW_REPORT_SQL),
     (audits.shared_advertising_ids, audits.SHARED_ADVERTISING_IDS_SQL),
     (audits.pending_audit, audits.PENDING_AUDIT_SQL),
+    (audits.ledger_history_by_run, audits.LEDGER_HISTORY_BY_RUN_SQL),
     (maintenance.full_remap, maintenance.FULL_REMAP_SQL),
     (maintenance.source_purge, maintenance.SOURCE_PURGE_SQL),
     (maintenance.audience_attach, maintenance.AUDIENCE_ATTACH_SQL),

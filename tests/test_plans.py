@@ -125,7 +125,7 @@ def test_bucketed_ledger_is_not_shuffled(spark, no_broadcast):
     assert ledger.count() == read_table(spark, d, "id_ledger").count()
     sends = read_table(spark, d, "email_send").select(F.col("profile_id").cast("string").alias("src_id"),
                                                        F.col("email").alias("src_data"))
-    novelty = plan(collect_ops.new_only(sends, ledger))
+    novelty = plan(collect_ops.new_only(sends, ledger, save_known=False))
     assert "Bucketed: true" in novelty and novelty.count("Exchange hashpartitioning") == 1
     answers = rp.latest_answers(read_table(spark, d, "map_replies"))
     rewrite = plan(led.reconcile(ledger, answers, 1))
@@ -153,7 +153,7 @@ def test_bucketed_base_is_not_shuffled_once_collect_appended(spark, no_broadcast
     assert len(parts) == 2
     sends = read_table(spark, d, "email_send").select(F.col("profile_id").cast("string").alias("src_id"),
                                                        F.col("email").alias("src_data"))
-    novelty = plan(collect_ops.new_only(sends, parts))
+    novelty = plan(collect_ops.new_only(sends, parts, save_known=False))
     assert "Bucketed: true" in novelty
     assert not any("Bucketed: true" in sub and "Join" not in sub for sub in shuffled_subtrees(novelty))
     answers = rp.latest_answers(read_table(spark, d, "map_replies"))
@@ -161,7 +161,7 @@ def test_bucketed_base_is_not_shuffled_once_collect_appended(spark, no_broadcast
     assert "Bucketed: true" in rewrite
     assert not any("Bucketed: true" in sub and "Join" not in sub for sub in shuffled_subtrees(rewrite))
     ledger_values = {r.src_data for r in store.ledger().select("src_data").collect()}
-    got = collect_ops.new_only(sends, parts).collect()
+    got = collect_ops.new_only(sends, parts, save_known=False).collect()
     want = [r for r in sends.collect() if r.src_data not in ledger_values]
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
 

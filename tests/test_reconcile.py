@@ -2,7 +2,9 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from idledger import schemas
 from idledger.functions import replies as rp
 from idledger.operators import ledger as led
 from idledger.plans import reconcile as plans
@@ -84,3 +86,21 @@ def test_reconcile_replaces_every_state_once(spark):
                  for r in led.reconcile(ledger, answers, 9).collect())
     assert out == [("1", "a@x.io", "A", 1, 9), ("2", "15550001", "P", 1, 9), ("3", "+15550001", "P", 1, 9),
                    ("4", "myname@mysite", "PENDING", 0, 1)]
+
+
+def test_replies_before_staging_leave_the_batch_unanswered(spark, tmp_path):
+    spark.createDataFrame([(2_000_000_000, "EMAIL", 1, "{}"), (100, "EMAIL", 2, "{}")], schemas.REQUESTS).write.parquet(str(tmp_path / "request_queue.parquet"))
+    good = '{"body":{"mapped":[{"identifier":"a","advertising_id":"x","bucket_id":"b"}]}}'
+    rows = _replies(spark, [("EMAIL", 200, good)]).union(_replies(spark, [("EMAIL", 200, good)]).withColumn("rnk_num", F.lit(2).cast("long")))
+    rows.write.parquet(str(tmp_path / "map_replies.parquet"))
+    got = {r.rnk_num: (r.staged_at, r.answered_at, r.failed_before) for r in plans.answer_latency(spark, str(tmp_path)).collect()}
+    assert got == {1: (2_000_000_000, None, 0), 2: (100, 1_704_067_200, 0)}
+
+
+def test_only_whole_json_objects_are_replies(spark):
+    # Made-up bodies: what follows or surrounds the object makes each one unusable.
+    good = '{"body":{"mapped":[{"identifier":"a","advertising_id":"x","bucket_id":"b"}]}}'
+    bad = [good + " x", good + good, good + "]", good.replace('"', "'"), "[" + good + "]", good[:-3], "{bad", "", None]
+    df = rp.with_parsed(_replies(spark, [("EMAIL", 200, b) for b in [good, f" {good}\n", *bad]]))
+    assert [r.parsed_ok for r in df.orderBy("reply_id").collect()] == [True, True] + [False] * len(bad)
+    assert rp.answers(df.drop("mapped", "unmapped", "parsed_ok")).count() == 2

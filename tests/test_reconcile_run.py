@@ -41,6 +41,20 @@ def test_repeating_a_run_adds_nothing(spark):
     assert first == again
 
 
+def test_requests_staged_after_a_run_outlive_its_repeat(spark):
+    from idledger import schemas
+    d = data_dir("sf0.001")
+    store = plans.seeded_store(spark, d, "late")
+    answers = spark.createDataFrame([("a@example.test", "x", "b")], "identifier string, advertising_id string, bucket_id string")
+    late = spark.createDataFrame([(5, "EMAIL", 99, "{}")], schemas.REQUESTS)
+    with pytest.raises(plans.Interrupted):
+        plans.run_reconcile(store, answers, 100, "r1", stop_after="ledger")
+    store.append("requests", late, schemas.REQUESTS)
+    for _ in range(2):
+        plans.run_reconcile(store, answers, 100, "r1")
+        assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == [(5, "EMAIL", 99, "{}")]
+
+
 def test_working_tables_registered_in_catalog(spark):
     d = data_dir("sf0.001")
     store = plans.seeded_store(spark, d, "catalog")

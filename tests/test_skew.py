@@ -125,3 +125,18 @@ def test_numbering_is_dense_when_one_type_holds_most_keys(shuffled):
     for typ in ("EMAIL", "PHONE"):
         want += [(typ, k, n) for n, k in enumerate(sorted(k for t, k in keys if t == typ), start=1)]
     assert got == sorted(want)
+
+
+def test_hot_keys_are_split(shuffled):
+    """The final plan of each join with the ledger or new rows on its large side says that it was split."""
+    spark = shuffled
+    rows = ledger_rows() * 4
+    ledger = spark.createDataFrame(rows, schemas.LEDGER).repartition(8)
+    answers = spark.createDataFrame([(HOT_VALUE, "aid-new", "bnew"), ("user5@example.test", "aid-5", "b5")],
+                                    "identifier string, advertising_id string, bucket_id string")
+    buckets = spark.createDataFrame([(HOT_BUCKET,), ("b3",)], "bucket_id string")
+    other = ledger.where("src_data <> 'user5@example.test'")
+    for job in (collect_ops.new_only(ledger, other), led.answer_join(ledger, answers, 9, 1), led.reconcile(ledger, answers, 9),
+                led.rotate(ledger, buckets, 9), led.stale_mark(ledger, buckets, 9)):
+        job.collect()
+        assert "skew=true" in job._jdf.queryExecution().executedPlan().toString()

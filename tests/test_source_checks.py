@@ -57,3 +57,9 @@ def test_source_pairs_of_small_and_empty_sets(spark):
            for r in df.select(source_checks.source_pairs(F.col("tables")).alias("pairs")).collect()]
     want = [sorted((a, b) for i, a in enumerate(t) for b in t[i + 1:]) for (t,) in rows]
     assert got == want
+
+
+def test_a_source_without_identifiers_has_a_row(spark, monkeypatch):
+    monkeypatch.setattr(source_checks, "_source_values", lambda spark, d, sources: spark.createDataFrame([], "src_db string, src_tbl string, value string"))
+    got = source_checks.identifier_cardinality(spark, data_dir("sf0.001")).collect()
+    assert got and all((r.approx_values, r.approx_new) == (0, 0) for r in got)
