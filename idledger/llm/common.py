@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +26,3 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def utf8(text: str = "text"):
     """A column's UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.encode(F.col(text), "UTF-8"), F.lit(b""))
-
-
-def batches(table: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    yield from table.cast(schema).to_batches()

@@ -123,11 +123,8 @@ def edit_likeness(docs: DataFrame, parts: int) -> DataFrame:
     place = F.struct(F.coalesce(-F.col("doc_id"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("tie"))
     cuts = sorted(set(docs.select(F.coalesce(-F.col("doc_id"), F.lit((1 << 63) - 1)).alias("id")).agg(
         F.percentile_approx("id", [i / parts for i in range(1, parts)], 10_000)).first()[0] or [])) if parts > 1 else []
-    part = sum((F.col("place.id") > F.lit(c)).cast("int") for c in cuts) if len(cuts) < 32 else None
-    if part is None:
-        bounds = F.array(*map(F.lit, cuts))
-        part = F.size(F.filter(bounds, lambda c: F.col("place.id") > c))
-    rows = docs.withColumn("place", place).withColumn("part", part if cuts else F.lit(0)).withColumn("guest", F.lit(False))
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: F.col("place.id") > c)) if cuts else F.lit(0)
+    rows = docs.withColumn("place", place).withColumn("part", part).withColumn("guest", F.lit(False))
     heads = saved(rows.groupBy("part").agg(F.min("place").alias("place")), "range-heads").collect()  # a row per range
     heads = sorted((r["part"], r["place"]["id"], r["place"]["tie"]) for r in heads)
     before = {p: heads[i - 1][0] for i, (p, *_) in enumerate(heads)}

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ def test_each_document_is_compared_with_the_next(spark):
             half = len(text) // 2
             r = got[doc_id]
             assert r.n_chars == len(text)
-            assert r.edited_sha256 == __import__("hashlib").sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
+            assert r.edited_sha256 == sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
             assert 0 <= r.near_edited <= 1 and (text != after or r.near_next == 1)
 
 
