@@ -6,10 +6,12 @@ These are run by hand, never as part of a scheduled run.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idledger import schemas
 from idledger.functions.keys import PENDING
 from idledger.operators.ledger import each_part
 from idledger.operators.sizing import broadcast_if_small
@@ -150,3 +152,42 @@ LEFT JOIN (SELECT DISTINCT src_id FROM id_ledger
   ON m.src_id = CAST(p.profile_id AS VARCHAR)
 GROUP BY segment
 """
+
+
+# The columns that readers of the working tables may rely on; tables can have more.
+PUBLIC_COLUMNS = {
+    "ledger": schemas.LEDGER_COLUMNS,
+    "history": schemas.HISTORY.fieldNames(),
+    "rotated_buckets": schemas.ROTATED_BUCKETS.fieldNames(),
+    "requests": schemas.REQUESTS.fieldNames(),
+    "responses": ["time", "identifier", "advertising_id", "bucket_id"],
+    "requests_archive": schemas.REQUESTS_ARCHIVE.fieldNames(),
+    "responses_archive": ["time", "identifier", "advertising_id", "bucket_id", "run_id"],
+    "run_log": schemas.RUN_LOG.fieldNames(),
+}
+
+
+def describe_tables(spark: SparkSession, database: str) -> DataFrame:
+    """Type of every public column of the working tables in ``database``, and each table's row count."""
+    tables = {name: spark.table(f"`{database}`.`{name}`") for name in PUBLIC_COLUMNS}
+    columns = spark.createDataFrame(
+        [(name, c, t.schema[c].dataType.simpleString()) for name, t in tables.items() for c in PUBLIC_COLUMNS[name]],
+        "table_name string, column_name string, data_type string")
+    rows = reduce(DataFrame.unionByName, (t.select(F.lit(name).alias("table_name")) for name, t in tables.items()))
+    return columns.join(rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")), "table_name", "left").fillna(0, ["n_rows"])
+
+
+def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working tables of a new database after the ledger was loaded and the set-up repeated."""
+    store, database = Store(spark, new_run_dir(spark, "bootstrap")), f"idledger_{uuid.uuid4().hex[:12]}"
+    store.register(database)
+    store.append_ledger(read_table(spark, data_dir, "id_ledger"), "load")
+    store.register(database)
+    return describe_tables(spark, database)
+
+
+TABLE_BOOTSTRAP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"'{'bigint' if c in ('time', 'rnk_num') else 'int' if c == 'is_current' else 'string'}' AS data_type, "
+    f"{'(SELECT count(*) FROM id_ledger)' if t == 'ledger' else 'CAST(0 AS BIGINT)'} AS n_rows"
+    for t, columns in PUBLIC_COLUMNS.items() for c in columns)

@@ -53,6 +53,8 @@ RUN_LOG = _s(
     ("event_sub_code", S), ("message", S),
 )
 
+RUN_EVENTS = StructType(RUN_LOG.fields + [StructField("run_id", S, True)])
+
 OUTCOMES = _s(
     ("src_typ", S), ("rnk_num", L), ("lane", I), ("attempts", I), ("status", I),
     ("body", S), ("error", S),

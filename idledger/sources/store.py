@@ -41,10 +41,16 @@ WORKING_TABLES = {
     "responses": schemas.RESPONSES,
     "requests_archive": schemas.REQUESTS_ARCHIVE,
     "responses_archive": schemas.RESPONSES_ARCHIVE,
-    "run_log": schemas.RUN_LOG,
+    "run_log": schemas.RUN_EVENTS,
     "watermark": schemas.WATERMARK,
     "outcomes": schemas.OUTCOMES_RUN,
 }
+# Tables whose rows are replaced run by run; the log is only ever appended to.
+BY_RUN = {name for name, schema in WORKING_TABLES.items() if "run_id" in schema.fieldNames()} - {"run_log"}
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def version_suffix(run_ts: int, run_id: str) -> str:
@@ -124,7 +130,7 @@ class Store:
         for name, schema in WORKING_TABLES.items():
             if not fs.exists(self.spark, self.path(name)):
                 empty = self.spark.createDataFrame([], schema)
-                if "run_id" in schema.fieldNames():
+                if name in BY_RUN:
                     empty.write.partitionBy("run_id").parquet(self.path(name))
                 else:
                     empty.write.parquet(self.path(name))
@@ -136,14 +142,19 @@ class Store:
 
         The tables point at the store's folders (nothing is copied), so SQL users
         see what the jobs write.  Safe to repeat; run-partitioned tables pick up
-        new runs with ``ALTER TABLE ... RECOVER PARTITIONS``.
+        new runs with ``ALTER TABLE ... RECOVER PARTITIONS``.  ``ledger`` is a view
+        of the newest version and what was added since; every later write to the
+        ledger renews it.  A seed frame is written as the first version.
         """
         self.bootstrap()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        names = []
+        if self.seed_ledger is not None and self.ledger_version() == SEED:
+            self.write_ledger(self.ledger(), 0, "seed")
+        fs.write_text(self.spark, self.path("_DATABASE"), database)
+        self._renew_view()
+        names = [f"{database}.ledger"]
         for name, schema in WORKING_TABLES.items():
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            partitioned = "run_id" in schema.fieldNames()
+            columns, partitioned = _ddl(schema), name in BY_RUN
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
                 f"{'PARTITIONED BY (run_id) ' if partitioned else ''}LOCATION '{self.path(name)}'")
@@ -152,6 +163,19 @@ class Store:
             names.append(f"{database}.{name}")
         return names
 
+    def _renew_view(self) -> None:
+        """Points the registered ``ledger`` view, if there is one, at the current ledger."""
+        database = fs.read_text(self.spark, self.path("_DATABASE"))
+        if not database or not self.spark.catalog.databaseExists(database):
+            return
+        v = self.ledger_version()
+        parts = [] if v == SEED else [self._base_table(v)]
+        parts += [f"parquet.`{d}`" for d in self._deltas(v)]
+        columns = ", ".join(f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schemas.LEDGER.fields)
+        selects = [f"SELECT {columns.format(*(f'`{c}`' for c in schemas.LEDGER_COLUMNS))} FROM {part}" for part in parts]
+        nothing = f"SELECT {columns.format(*['NULL'] * len(schemas.LEDGER_COLUMNS))} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`ledger` AS {' UNION ALL '.join(selects or [nothing])}")
+
     # -- the ledger -----------------------------------------------------------
     def _bases(self) -> list[str]:
         base = self.path("ledger/base")
@@ -227,6 +251,7 @@ class Store:
         """Adds new rows after the current base (collect runs)."""
         target = f"{self.path('ledger/delta')}/{self.ledger_version()}/{run_id}"
         self._writer(rows.select(*schemas.LEDGER_COLUMNS), "overwrite").parquet(target)
+        self._renew_view()
 
     def _table_name(self, version: str) -> str:
         digest = hashlib.sha1(f"{self.root}/{version}".encode("utf-8")).hexdigest()[:16]
@@ -235,17 +260,20 @@ class Store:
     def _read_base(self, version: str) -> DataFrame:
         """A complete version: through its bucketed table when it has one."""
         path = f"{self.path('ledger/base')}/{version}"
-        buckets = fs.read_text(self.spark, f"{path}/_BUCKETS")
-        if not buckets:
+        if not fs.exists(self.spark, f"{path}/_BUCKETS"):
             return self.spark.read.schema(schemas.LEDGER).parquet(path)
-        name = self._table_name(version)
+        return self.spark.table(self._base_table(version))
+
+    def _base_table(self, version: str) -> str:
+        """The catalog table over a complete version, made if this catalog lacks it."""
+        path, name = f"{self.path('ledger/base')}/{version}", self._table_name(version)
         if not self.spark.catalog.tableExists(name):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.LEDGER.fields)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (is_current) "
-                f"CLUSTERED BY (src_data) SORTED BY (src_data) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
+            buckets = fs.read_text(self.spark, f"{path}/_BUCKETS")
+            layout = f"CLUSTERED BY (src_data) SORTED BY (src_data) INTO {int(buckets)} BUCKETS " if buckets else ""
+            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schemas.LEDGER)}) USING parquet PARTITIONED BY (is_current) "
+                           f"{layout}LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return self.spark.table(name)
+        return name
 
     def write_ledger(self, ledger: DataFrame, run_ts: int, run_id: str) -> str:
         """Writes a complete new ledger version; it becomes current once committed.
@@ -258,6 +286,7 @@ class Store:
         out = ledger.select(*schemas.LEDGER_COLUMNS)
         if not self.ledger_buckets:
             self._writer(out, "overwrite").partitionBy("is_current").parquet(path)
+            self._renew_view()
             return v
         n, k = int(self.ledger_buckets), int(self.bucket_write_splits)
         # Each task writes one slice of one bucket: the bucket id is Spark's own
@@ -271,6 +300,7 @@ class Store:
          .partitionBy("is_current").bucketBy(n, "src_data").sortBy("src_data")
          .option("path", path).saveAsTable(self._table_name(v)))
         fs.write_text(self.spark, f"{path}/_BUCKETS", str(n))
+        self._renew_view()
         return v
 
     def read_ledger_version(self, run_ts: int, run_id: str) -> DataFrame:

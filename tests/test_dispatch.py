@@ -1,8 +1,11 @@
 import base64
+import io
 import json
 import os
 import sys
 import tempfile
+import urllib.error
+import urllib.request
 import uuid
 
 import pytest
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from idledger import schemas
 from idledger.operators import envelopes
-from idledger.operators.dispatch import dispatch
+from idledger.operators.dispatch import HttpTransport, dispatch
 from idledger.plans import map_run
 from idledger.session import new_run_dir
 from idledger.sources.store import Store
@@ -142,8 +145,27 @@ def test_map_run_end_to_end(spark):
     assert len(resp) == 9 and {r.advertising_id for r in resp if r.identifier == "u1x0@example.com"} == {"AID-u1x0@example.com"}
     again = map_run.run_until_settled(store, transport, SECRET, 8, "r2", sleep=log).collect()
     summary = {r.rnk_num: (r.settled, r.rounds, r.attempts) for r in again}
-    # Batch 2 fails its first two attempts of every round, so two per round never settle it.
-    assert summary == {1: (True, 1, 1), 2: (False, 3, 6), 3: (True, 1, 1)}
+    # Batch 2 is refused twice in round one; its third attempt is the first of round two.
+    assert summary == {1: (True, 1, 1), 2: (True, 2, 3), 3: (True, 1, 1)}
+
+
+def test_http_post_carries_token_and_reports_errors(monkeypatch):
+    seen = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+    def answer(request, timeout):
+        seen.append((request.full_url, request.get_method(), request.data, request.get_header("Authorization"), timeout))
+        if len(seen) == 2:
+            raise urllib.error.HTTPError(request.full_url, 401, "refused", {}, io.BytesIO(b"bad token"))
+        return Reply(b"sealed answer")
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    post = HttpTransport("https://service.example/map", "made-up-token", timeout_seconds=5)
+    assert post({"envelope": "AAEC"}) == (200, "sealed answer")
+    assert post({"envelope": "AAEC"}) == (401, "bad token")
+    assert seen == [("https://service.example/map", "POST", b"AAEC", "Bearer made-up-token", 5)] * 2
 
 
 def test_map_run_logs_lane_events(spark):

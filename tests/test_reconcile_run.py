@@ -1,5 +1,6 @@
 import pytest
 
+from idledger import schemas
 from idledger.plans import reconcile_run as plans
 
 from conftest import assert_same, data_dir, duck
@@ -63,6 +64,13 @@ def test_working_tables_registered_in_catalog(spark):
     plans.run_reconcile(store, rp.latest_answers(read_table(spark, d, "map_replies")), 100, "r1")
     names = store.register("idledger_test_db")
     assert "idledger_test_db.history" in names and store.register("idledger_test_db") == names
+    columns = ", ".join(schemas.LEDGER_COLUMNS)
+    for _ in range(2):  # after one run and after a second one, with rows added since
+        in_sql = spark.sql(f"SELECT {columns} FROM idledger_test_db.ledger")
+        assert in_sql.exceptAll(store.ledger()).isEmpty() and store.ledger().exceptAll(in_sql).isEmpty()
+        answers = spark.createDataFrame([("a@example.test", "x", "b")], "identifier string, advertising_id string, bucket_id string")
+        plans.run_reconcile(store, answers, 200, "r2")
+        store.append_ledger(store.ledger().limit(3), "more")
     n = spark.sql("SELECT count(*) AS n FROM idledger_test_db.requests_archive WHERE run_id = 'r1'").first().n
     assert n == read_table(spark, d, "request_queue").count()
 
