@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idledger.llm import textbytes as tb
-from idledger.llm.common import saved
+from idledger.llm.common import dealt_in_blocks, saved
+from idledger.operators.clusters import connected_components
 
 PERMUTATIONS = 128
 SHINGLE = 5
+BLOCK = 1 << 22  # shingles
 _draw = np.random.default_rng(2024)
 FACTORS = _draw.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _draw.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
@@ -69,12 +71,40 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return out.mapInArrow(add, out.schema)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = 8) -> DataFrame:
-    """Pairs ``a``, ``b`` of text hashes with their exact ``jaccard``, where it is ``threshold`` or more.
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
 
-    Equal texts count as one: join the pairs to the documents by ``xxhash64(text)``.  Signatures are cut
-    into bands of ``rows`` bytes; texts that share a band are candidates, and their shingles decide.
-    Null texts count as empty.
+
+def joining_pairs(ids: list[int], sets: list[np.ndarray], threshold: float) -> list[tuple[int, int, float]]:
+    """Pairs of ids, with their Jaccard similarity, that join all sets which ``threshold`` links lead together.
+
+    A set is compared with the members of each group found so far until one is similar, so alike sets cost a
+    comparison each.
+    """
+    groups: list[list[int]] = []
+    pairs = []
+    for i, own in enumerate(sets):
+        joined, apart = [i], []
+        for group in groups:
+            for j in group:
+                short, long = sorted((len(own), len(sets[j])))
+                if short >= threshold * long and (found := _jaccard(own, sets[j])) >= threshold:
+                    pairs.append((min(ids[i], ids[j]), max(ids[i], ids[j]), found))
+                    joined = group + joined
+                    break
+            else:
+                apart.append(group)
+        groups = [*apart, joined]
+    return pairs
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = 8, block: int = BLOCK) -> DataFrame:
+    """Pairs ``a``, ``b`` of text hashes with their exact ``jaccard``, all of ``threshold`` or more.
+
+    Signatures are cut into bands of ``rows`` bytes; texts that share a band are candidates, and their shingles
+    decide.  The pairs join all similar texts into groups, but leave out those that others join already: large
+    groups of near-copies have about as many pairs as members for each band.  Equal texts count as one, null texts as empty.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy(F.xxhash64("text").alias("id")).agg(F.first("text").alias("text"))
     marked = with_fingerprint(texts, name="signature").withColumn("shingles", F.array().cast("array<long>"))
@@ -91,16 +121,38 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = 8) -> D
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     known = saved(marked.mapInArrow(add, marked.schema).drop("text"), "minhash")
-    bands = known.select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(PERMUTATIONS), F.lit(rows)), lambda i: F.substring("signature", i, F.lit(rows)))).alias("band", "bits"))
-    left, right = bands.withColumnRenamed("id", "a"), bands.withColumnRenamed("id", "b")
-    pairs = left.join(right, ["band", "bits"]).where("a < b").select("a", "b").distinct()
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(known.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-        .join(known.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-        .select("a", "b", (common / (F.size("sa") + F.size("sb") - common)).alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
-    )
+    bits = F.transform(F.sequence(F.lit(1), F.lit(PERMUTATIONS), F.lit(rows)), lambda i: F.substring("signature", i, F.lit(rows)))
+    bands = known.select(F.col("id").alias("value"), F.size("shingles").alias("size"), F.posexplode(bits).alias("band", "bits"))
+    bands = saved(bands.select(F.xxhash64("band", "bits").alias("key"), "value", "size"), "minhash-bands")
+    shared = saved(bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "minhash-shared")
+    members = dealt_in_blocks(bands.join(shared, "key"), block, "size").withColumnRenamed("value", "id")
+
+    def verify(batches):
+        ids, sets, last = [], [], None
+        for batch in batches:
+            ends = batch.column(2).offsets.to_numpy()
+            values = batch.column(2).values.to_numpy()
+            for key, own, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends[:-1], ends[1:], strict=True):
+                if key != last:
+                    yield from found(ids, sets)
+                    ids, sets, last = [], [], key
+                ids.append(own)
+                sets.append(values[a:b])
+        yield from found(ids, sets)
+
+    def found(ids, sets):
+        if pairs := joining_pairs(ids, sets, threshold):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*pairs, strict=True)], names=["a", "b", "jaccard"])
+
+    candidates = members.join(known.select("id", "shingles"), "id").select("block", "id", "shingles")
+    return candidates.repartition("block").sortWithinPartitions("block", "id").mapInArrow(verify, "a long, b long, jaccard double").distinct()
+
+
+def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each row's ``doc_id`` and ``group``, the least text hash that links of ``threshold`` or more lead to."""
+    labels = saved(connected_components(near_duplicates(docs, threshold)), "minhash-groups")
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+    return rows.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("group"))
 
 
 def edited(text: str, following: str) -> str:

@@ -7,6 +7,7 @@ walk compares pairs of trie nodes from the top: it adds up the bits in which the
 prefixes differ and drops a pair of nodes once they exceed the budget.  What reaches
 the leaves is a link.  A group reports only a spanning forest of its links, so groups
 of copies cost no more than their members, and connected components join the groups.
+Slices that very many fingerprints share are walked in blocks, each pair of blocks by one task.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idledger.llm.common import saved
+from idledger.llm.common import dealt_in_blocks, saved
 from idledger.operators.clusters import connected_components
 
 DISTANCE = 4
@@ -27,6 +28,7 @@ SHINGLE = 4
 SEED = 42
 BITS = 64
 FRONTIER = 1 << 20  # node pairs walked together
+BLOCK = 1 << 19  # fingerprints
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -86,10 +88,10 @@ def trie_links(values: np.ndarray, group: np.ndarray, distance: int = DISTANCE)
     """A spanning forest of all links between ``values`` of one group that differ in ``distance`` bits or fewer.
 
     ``values`` are distinct within a group and sorted by group, then value: a trie node is a range of them.
-    Pairs whose members hang together already are dropped on the way.
+    Pairs of nodes whose members all hang together already are dropped on the way.
     """
     n = len(values)
-    root = np.arange(n)
+    root, mixed = np.arange(n), np.arange(n)  # a range hangs together if ``mixed`` is the same at both ends
     starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))) if n else np.zeros(0, np.int64)
     ends = np.append(starts[1:], n)
     big = ends - starts > 1
@@ -100,8 +102,8 @@ def trie_links(values: np.ndarray, group: np.ndarray, distance: int = DISTANCE)
         if bit < 0:
             a, b = nodes[0], nodes[2]
             keep = a < b
-            joined = _roots(n, np.concatenate([root, a[keep]]), np.concatenate([np.arange(n), b[keep]]))
-            root = joined
+            root = _roots(n, np.concatenate([root, a[keep]]), np.concatenate([np.arange(n), b[keep]]))
+            mixed = np.cumsum(np.diff(root, prepend=root[:1]) != 0)
             continue
         if nodes.shape[1] > FRONTIER:
             half = nodes.shape[1] // 2
@@ -117,10 +119,11 @@ def trie_links(values: np.ndarray, group: np.ndarray, distance: int = DISTANCE)
             keep = (x[0] < x[1]) & (y[0] < y[1]) & (errors + cost <= distance)
             if cost and x[0] is am:
                 keep &= ~same  # a node against itself: the mirror image of the pair before
-            alone = (x[1] - x[0] == 1) & (y[1] - y[0] == 1)
-            keep &= ~(alone & (root[np.minimum(x[0], n - 1)] == root[np.minimum(y[0], n - 1)]))
-            children.append(np.stack([x[0], x[1], y[0], y[1]])[:, keep])
-            costs.append(errors[keep] + cost)
+            pairs, cost = np.stack([*x, *y])[:, keep], errors[keep] + cost
+            a, a_end, b, b_end = pairs
+            joined = (root[a] == root[b]) & (mixed[a] == mixed[a_end - 1]) & (mixed[b] == mixed[b_end - 1])
+            children.append(pairs[:, ~joined])
+            costs.append(cost[~joined])
         nodes, errors = np.concatenate(children, axis=1), np.concatenate(costs)
         if nodes.shape[1]:
             stack.append((nodes, bit - 1, errors))
@@ -140,7 +143,7 @@ def _first_set(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: int) ->
     return lo
 
 
-def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int = DISTANCE, block: int = BLOCK) -> DataFrame:
     """``a`` and ``b``: links that join all fingerprints (``fingerprint``, distinct) within ``distance`` bits.
 
     Chains of links are kept whole; of the links inside a group only a spanning forest is returned.
@@ -149,7 +152,7 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     edges = [round(i * BITS / slices) for i in range(slices + 1)]
     value = F.col("fingerprint")
     parts = F.array(*(F.struct(F.lit(i).alias("slice"), value.bitwiseAND(F.lit(_signed(((1 << (b - a)) - 1) << a))).alias("bits")) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))))
-    keyed = prints.select("fingerprint", F.explode(parts).alias("key")).select(F.xxhash64("key.slice", "key.bits").alias("key"), "fingerprint")
+    keyed = prints.select("fingerprint", F.explode(parts).alias("key")).select(F.xxhash64("key.slice", "key.bits").alias("key"), F.col("fingerprint").alias("value"))
 
     def links(key, values):
         values = values.view(np.uint64)
@@ -169,7 +172,8 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
         if rest.shape[1]:
             yield links(*rest)
 
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(walk, "a long, b long").distinct()
+    blocks = dealt_in_blocks(keyed, block)
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(walk, "a long, b long").distinct()
 
 
 def _signed(x: int) -> int:
@@ -181,12 +185,13 @@ def _grouped(docs: DataFrame, distance: int, length: int) -> tuple[DataFrame, Da
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
     prints = saved(with_fingerprint(rows, length=length).drop("text"), "simhash")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tie")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.min(place).alias("place"))
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.min(place).alias("place")), "simhash-nodes")
     links = saved(fingerprint_links(nodes.select("fingerprint"), distance), "simhash-links")
     labels = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
     members = nodes.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     members = saved(members, "simhash-members")
-    firsts = members.groupBy("label").agg(F.min("least").alias("component_id"), F.min("place").alias("first"))
+    # saved before the join, which can then split a label that many fingerprints have
+    firsts = saved(members.groupBy("label").agg(F.min("least").alias("component_id"), F.min("place").alias("first")), "simhash-firsts")
     return prints, saved(members.select("label", "fingerprint").join(firsts, "label"), "simhash-classes")
 
 

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from idledger.llm import minhash, simhash
+from idledger.operators.clusters import connected_components
 
 SCHEMA = "doc_id long, text string, fingerprint string"
 
@@ -127,3 +128,32 @@ def test_near_duplicates_have_verified_jaccard(spark):
     got = {frozenset((keys[r.a], keys[r.b])): r.jaccard for r in minhash.near_duplicates(docs).collect()}
     want = {frozenset((a, b)): jaccard(a, b) for a in keys.values() for b in keys.values() if a < b and a and jaccard(a, b) >= 0.8}
     assert got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("block", [300, minhash.BLOCK])
+def test_many_near_copies_are_one_group_with_few_pairs(spark, block):
+    draw = random.Random(10)
+    base = words(300, draw, 5000).split()
+    texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(40)] + [words(300, draw, 5000) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate([*texts, texts[0], None, ""])], SCHEMA)
+    pairs = minhash.near_duplicates(docs, block=block)
+    assert pairs.where("jaccard < 0.8 or a >= b").isEmpty()
+    if block == minhash.BLOCK:
+        assert pairs.count() < 40 * 39 / 4
+        sizes = Counter(r.group for r in minhash.near_duplicate_groups(docs).collect())
+        assert sorted(sizes.values()) == [1] * 5 + [2, 41]
+    else:
+        labels = connected_components(pairs).groupBy("label").count().collect()
+        assert [r["count"] for r in labels] == [40]
+
+
+def test_large_slices_are_walked_in_blocks(spark):
+    draw = random.Random(11)
+    base = draw.getrandbits(64)
+    values = {base ^ sum(1 << b for b in draw.sample(range(20), 6)) for _ in range(150)} | {draw.getrandbits(64) for _ in range(50)}
+    values = sorted(values)
+    prints = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
+    at = {v: i for i, v in enumerate(values)}
+    for block in (16, simhash.BLOCK):
+        links = np.array([(at[r.a % 2**64], at[r.b % 2**64]) for r in simhash.fingerprint_links(prints, block=block).collect()])
+        assert simhash._roots(len(values), *links.T).tolist() == slow_groups(range(len(values)), values, 4)
