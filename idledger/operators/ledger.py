@@ -49,7 +49,7 @@ def upsert(ledger: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS).unionByName(changes.select(*LEDGER_COLUMNS))
 
 
-def _answer_side(answers: DataFrame) -> DataFrame:
+def answer_side(answers: DataFrame) -> DataFrame:
     """Answers restated in ``src_data`` terms, so the ledger is joined on its raw value.
 
     A ledger row's key is its ``src_data``, except for a phone without '+', whose
@@ -73,7 +73,8 @@ def _answer_match(ledger: DataFrame, a: DataFrame):
     return (ledger["src_data"] == a["_sd"]) & same_form
 
 
-def _joined(ledger: DataFrame, a: DataFrame, run_ts: int, flag: int) -> DataFrame:
+def answered(ledger: DataFrame, a: DataFrame, run_ts: int, flag: int) -> DataFrame:
+    """Ledger rows that match an answer of :func:`answer_side`, with its mapping, one per distinct provenance."""
     return ledger.join(a, _answer_match(ledger, a)).select(
         F.lit(run_ts).cast("long").alias("time"), *[ledger[c] for c in PROV],
         F.col("_aid").alias("advertising_id"), F.col("_bid").alias("bucket_id"),
@@ -87,20 +88,18 @@ def answer_join(ledger: DataFrame, answers: DataFrame, run_ts: int, flag: int) -
     ``answers`` holds one row per identifier (identifier, advertising_id,
     bucket_id).  Any state and either type may join.
     """
-    return _joined(ledger, _answer_side(answers), run_ts, flag)
+    return answered(ledger, answer_side(answers), run_ts, flag)
 
 
-def unanswered(ledger: DataFrame, answers: DataFrame) -> DataFrame:
-    """Ledger rows whose request key matches no answer, unchanged."""
-    a = _answer_side(answers)
+def unanswered(ledger: DataFrame, a: DataFrame) -> DataFrame:
+    """Ledger rows that match no answer of :func:`answer_side`, unchanged."""
     return ledger.join(a, _answer_match(ledger, a), "left_anti").select(*LEDGER_COLUMNS)
 
 
 def reconcile(ledger: DataFrame, answers: DataFrame, run_ts: int) -> DataFrame:
     """The ledger after answers are applied: answered keys become current."""
-    a = _answer_side(answers)
-    kept = ledger.join(a, _answer_match(ledger, a), "left_anti").select(*LEDGER_COLUMNS)
-    return kept.unionByName(_joined(ledger, a, run_ts, 1))
+    a = answer_side(answers)
+    return unanswered(ledger, a).unionByName(answered(ledger, a, run_ts, 1))
 
 
 def each_part(parts: list[DataFrame], fn) -> DataFrame:

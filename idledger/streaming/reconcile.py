@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from idledger import schemas
 from idledger.functions.replies import latest_answers
-from idledger.operators.ledger import answer_join, each_part, reconcile
+from idledger.plans.reconcile_run import with_answers
 from idledger.session import new_run_dir
 from idledger.sources.store import Store
 from idledger.sources.tables import read_table
@@ -52,10 +52,7 @@ def reconcile_stream(spark: SparkSession, data_dir: str, store: Store, checkpoin
                 ts = batch_seconds()
                 applied = store.read("answer_log", ANSWER_LOG).where(F.col("run_id") != run_id)
                 effective = winning(best, applied)
-                parts = store.ledger_parts()
-                replaced = each_part(parts, lambda part: answer_join(part, effective, ts, -1))
-                store.put_run("history", replaced, schemas.HISTORY, run_id)
-                store.write_ledger(each_part(parts, lambda part: reconcile(part, effective, ts)), ts, run_id)
+                store.write_ledger(with_answers(store, store.ledger_parts(), effective, ts, run_id), ts, run_id)
             store.put_run("answer_log", best, ANSWER_LOG, run_id)
         finally:
             batch.unpersist()
