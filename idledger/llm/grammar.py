@@ -19,10 +19,12 @@ store.  Columns:
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +143,8 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[ord("a") : ord("z") + 1] = LETTER[0x80:] = True
 #: Lead byte of the letters from U+00C0 to U+00FF, and the second bytes of the two signs among them.
 LATIN, SIGNS = 0xC3, (0x97, 0xB7)
+#: Letters that form one character with a mark in lower case only, so their pieces depend on the case.
+COMPOSED_LOWER = r"[HJTWY]\p{M}"
 
 
 def units(data: np.ndarray, offsets: np.ndarray) -> tb.Words:
@@ -170,14 +174,16 @@ class WordTokenizer:
     """Encodes texts with a vocabulary that joins no ids across white space or the ends of letter runs.
 
     Each worker keeps the ids of the pieces that it has seen, found by their 64-bit hash, so the library
-    encodes a piece once.
+    encodes a piece once.  Texts with a token that was added to the vocabulary, such as ``<|endoftext|>``,
+    go to the library whole, since such a token may stand anywhere in a word or across several.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.whole = "|".join([*added, COMPOSED_LOWER])
         self._clear()
 
     def _clear(self, room: int = MOST_WORDS) -> None:
@@ -211,6 +217,16 @@ class WordTokenizer:
             self.begin[self.n] = at + len(ids)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        whole = pc.match_substring_regex(texts, self.whole)
+        if not pc.any(whole).as_py():
+            return self._encode_pieces(texts)
+        out = self._encode_pieces(pc.if_else(whole, "", texts))
+        found = self.library.encode_batch_fast(texts.filter(whole).to_pylist(), add_special_tokens=False)
+        for i, own in zip(pc.indices_nonzero(whole).to_pylist(), found, strict=True):
+            out[i] = np.array(own.ids, dtype=np.uint32)
+        return out
+
+    def _encode_pieces(self, texts: pa.Array) -> list[np.ndarray]:
         out = []
         for chunk in tb.chunks(texts):
             data = tb.LOWER[chunk.data]
@@ -224,7 +240,7 @@ class WordTokenizer:
                     self._clear(len(new))  # one very long text may need more room
                 else:
                     first = np.flatnonzero(entry < 0)[first]
-                self._learn(new, [data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first], strict=True)])
+                self._learn(new, [chunk.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first], strict=True)])
                 entry = self._find(hashes)
             begin = self.begin[entry]
             n = self.begin[entry + 1] - begin

@@ -203,8 +203,7 @@ def test_token_files_hold_the_library_s_ids(spark, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    odd = ["", None, " ", "\r\n a b \x85c", "it's THE 'end'", "<|endoftext|> x", "Éa ́b", "ΑΣ ΟΔΟΣ", "İI ß Ÿ ÿ×÷", "a1b2 ,.!?x", "word " * 30_000, "中文 \U0001f600"]
+    odd = ["", None, " ", "\r\n a b \x85c", "it's THE 'end'", "<|endoftext|> x", "one <|endoftext|> two", "it's<|startoftext|>'s", "'<|ENDOFTEXT|> x", "T\u0308a t\u0308a", "Éa ́b", "ΑΣ ΟΔΟΣ", "İI ß Ÿ ÿ×÷", "a1b2 ,.!?x", "word " * 30_000, "中文 \U0001f600"]
     texts = odd + [r.text for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect()]
     rows = [(i * 3 - 9 if i != 5 else None, t, "x") for i, t in enumerate(texts)]
     grammar.write_ids(spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3), str(tmp_path / "t"), path, 2, 4, shard_ids=5000)
