@@ -99,13 +99,20 @@ def joining_pairs(ids: list[int], sets: list[np.ndarray], threshold: float) -> l
     return pairs
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = 8, block: int = BLOCK) -> DataFrame:
+def band_rows(threshold: float, missed: float = 1e-6) -> int:
+    """Bytes of the longest bands of which two texts of similarity ``threshold`` share none with a chance of ``missed`` at most."""
+    lengths = [n for n in (16, 8, 4, 2) if (1 - threshold**n) ** (PERMUTATIONS // n) <= missed]
+    return max(lengths, default=1)
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int | None = None, block: int = BLOCK) -> DataFrame:
     """Pairs ``a``, ``b`` of text hashes with their exact ``jaccard``, all of ``threshold`` or more.
 
-    Signatures are cut into bands of ``rows`` bytes; texts that share a band are candidates, and their shingles
-    decide.  The pairs join all similar texts into groups, but leave out those that others join already: large
+    Signatures are cut into bands of ``rows`` bytes, by default as ``band_rows`` has it for the threshold; texts that
+    share a band are candidates, and their shingles decide.  The pairs join all similar texts into groups, but leave out those that others join already: large
     groups of near-copies have about as many pairs as members for each band.  Equal texts count as one, null texts as empty.
     """
+    rows = rows or band_rows(threshold)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).groupBy(F.xxhash64("text").alias("id")).agg(F.first("text").alias("text"))
     marked = with_fingerprint(texts, name="signature").withColumn("shingles", F.array().cast("array<long>"))
     names = marked.columns

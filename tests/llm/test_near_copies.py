@@ -130,6 +130,18 @@ def test_near_duplicates_have_verified_jaccard(spark):
     assert got == pytest.approx(want)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    draw = random.Random(12)
+    texts = []
+    for i in range(200):
+        w = words(185, draw, 50_000).split()
+        other = [f"new{i}" if j in (20, 60, 100, 140) else x for j, x in enumerate(w)]
+        texts += [" ".join(w), " ".join(other)]
+    assert all(0.8 <= jaccard(a, b) < 0.81 for a, b in zip(texts[::2], texts[1::2], strict=True))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    assert minhash.near_duplicates(docs).count() == 200
+
+
 @pytest.mark.parametrize("block", [300, minhash.BLOCK])
 def test_many_near_copies_are_one_group_with_few_pairs(spark, block):
     draw = random.Random(10)
