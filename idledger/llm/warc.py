@@ -86,8 +86,8 @@ def decode_records(stream, start: int, stop: int, wanted=lambda head: True, payl
     at, data = start, stream.read(READ)
     while True:
         found = data.find(MAGIC)
-        if found < 0:
-            if at + len(data) >= stop or not (more := stream.read(READ)):
+        if found < 0:  # the last two bytes may still begin a record
+            if at + len(data) - 2 >= stop or not (more := stream.read(READ)):
                 return
             at, data = at + max(0, len(data) - 2), data[-2:] + more
             continue

@@ -184,6 +184,16 @@ def test_records_at_any_place_of_a_read(monkeypatch):
             assert [(r["record_id"], r["payload"]) for r in found] == [(r["record_id"], r["payload"]) for r in rows]
 
 
+def test_records_that_begin_at_the_end_of_a_read_and_a_split(monkeypatch):
+    draw = random.Random(5)
+    rows = [{"record_type": "response", "record_id": str(i), "payload": draw.randbytes(90)} for i in range(6)]
+    data = b"".join(map(warc.encode_record, rows))
+    for cut in range(1, len(data) + 1):
+        monkeypatch.setattr(warc, "READ", cut)
+        found = [r["record_id"] for at in range(0, len(data), cut) for r in warc.decode_records(io.BytesIO(data), at, at + cut)]
+        assert found == [r["record_id"] for r in rows], cut
+
+
 def test_grammar_round_trip_and_random_access():
     draw = np.random.default_rng(4)
     phrase = draw.integers(0, 500, 40)
