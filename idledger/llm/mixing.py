@@ -74,7 +74,8 @@ def round_group(size: np.ndarray, p: np.ndarray, seed: int) -> np.ndarray:
     """Fractions ``p`` made 0 or 1, all but one at most; the sum of ``size * p`` stays.
 
     Pairs of similar sizes go first.  If the last fraction is on a long document, shorter ones that are
-    already rounded take over its words, so what is left open is small.
+    already rounded take over its words, so what is left open is small.  If they have too few words for the
+    side drawn, the long document moves towards its nearer side by what they have, and stays open if that is too little.
     """
     p, rng = p.copy(), np.random.default_rng(seed)
     order = np.argsort(-size, kind="stable")
@@ -83,9 +84,13 @@ def round_group(size: np.ndarray, p: np.ndarray, seed: int) -> np.ndarray:
         _transfer(size, p, pairs[:, 0], pairs[:, 1], rng.random(len(pairs)))
     if len(open_):
         last = open_[0]
-        rise = rng.random() < p[last]
-        need = size[last] * ((1 - p[last]) if rise else p[last])
-        for i in order[(size[order] < size[last]) & (p[order] == float(rise)) & (size[order] > 0)]:
+        shorter = (size < size[last]) & (size > 0)
+        to_go = {True: size[last] * (1 - p[last]), False: size[last] * p[last]}
+        rise = bool(rng.random() < p[last])
+        if size[shorter & (p == float(rise))].sum() < to_go[rise]:
+            rise = bool(p[last] >= 0.5)
+        need = to_go[rise]
+        for i in order[shorter[order] & (p[order] == float(rise))]:
             if size[i] <= need:
                 p[i], need = float(not rise), need - size[i]
             else:
@@ -95,6 +100,8 @@ def round_group(size: np.ndarray, p: np.ndarray, seed: int) -> np.ndarray:
         elif "spare" in locals():
             p[last] = float(rise)
             p[spare] += -need / size[spare] if rise else need / size[spare]
+        else:
+            p[last] = 1 - need / size[last] if rise else need / size[last]
     return p
 
 

@@ -140,6 +140,19 @@ def test_mix_meets_its_targets(spark, fan_in):
         assert abs(taken[s] - target[s]) <= (max(0.02 * target[s], 30) if fan_in > 1000 else longest[s])
 
 
+@pytest.mark.parametrize("giant", [30_000, 60_000, 10**7])
+@pytest.mark.parametrize("rate", [0.2, 0.5, 0.8])
+def test_a_group_keeps_its_words_beside_a_giant(giant, rate):
+    size = np.append(np.random.default_rng(6).integers(1, 100, 1000), giant).astype(float)
+    p = np.full(len(size), rate)
+    for seed in range(20):
+        rounded = mixing.round_group(size, p, seed)
+        assert (size * rounded).sum() == pytest.approx((size * p).sum(), abs=1e-3)
+        assert ((rounded > 0) & (rounded < 1)).sum() <= 1
+        # the side that the last one is rounded to in the end is no farther than it was
+        assert abs((size * (rounded >= 0.5)).sum() - (size * p).sum()) <= giant * min(rate, 1 - rate) + 1e-3
+
+
 def test_no_documents_to_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.take_copies(docs, mixing.source_targets(docs)).count() == 0
