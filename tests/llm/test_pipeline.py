@@ -29,6 +29,12 @@ def test_odd_rows_pass_every_stage(spark, docs):
         assert name == "write_tokens" or rows.columns == docs.columns
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None, "a", 10), (2, "12 ...", None, "a", 6), (3, None, None, "a", 0), (4, "ж", None, "a", 1)]
+    kept = stage("identify_language")(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 4]
+
+
 def test_one_of_each_group_stays(spark, docs):
     draw = random.Random(1)
     texts = [" ".join(f"w{draw.randint(0, 9999)}" for _ in range(300)) for _ in range(4)]
