@@ -8,11 +8,14 @@ candidate starts, and each further word, rarest first, removes those that have
 no posting where it should be.  With a ``slop`` a word may stand so many places
 off, which gives proximity matches.  No training text leaves its task.
 
-Test items travel to the shards in blocks of bounded size, one pass each.
+Test items travel to the shards in blocks of bounded size.  Each block has a pass
+of its own, whose matches are saved before the next block is made.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from idledger.llm import textbytes as tb
+from idledger.llm.common import saved
 
 WINDOW = 13
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20  # their windows take about 20 times as much
 MOST_CANDIDATES = 1 << 21  # looked at together
 
 #: Words are runs of letters and digits once A-Z are lower case; all bytes above ASCII count as letters.
@@ -110,6 +114,34 @@ def _runs(item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.nda
     return item[head], start[head], np.maximum.reduceat(stop, head) if len(head) else stop
 
 
+def _search(docs: DataFrame, phrases: Phrases, text: str, slop: int) -> DataFrame:
+    """``docs`` with ``n_words`` and the ``matches`` of some phrases."""
+    out = docs.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
+    names = out.columns
+
+    def search(batches):
+        for batch in batches:
+            counts, matches = [], []
+            for chunk in tb.chunks(batch.column(names.index(text))):
+                words, hashes = _words(chunk)
+                counts.append(np.diff(words.of))
+                found, start = phrases.find(hashes, words.of, slop)
+                matches.extend([] for _ in range(chunk.last - chunk.first))
+                doc = np.searchsorted(words.of, start, "right") - 1
+                key, start, stop = _runs(doc * len(phrases.items) + phrases.owner[found], start, start + phrases.length[found])
+                for k, a, b in zip(key.tolist(), start.tolist(), stop.tolist(), strict=True):
+                    d, item = divmod(k, len(phrases.items))
+                    base = int(words.of[d])
+                    matches[chunk.first + d].append({"item": phrases.items[item], "start": a - base, "stop": b - base})
+            columns = list(batch.columns)
+            columns[names.index("n_words")] = pa.array(np.concatenate(counts) if counts else [], pa.int64())
+            if any(matches):
+                columns[names.index("matches")] = pa.array(matches, batch.column(names.index("matches")).type)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return out.mapInArrow(search, out.schema)
+
+
 def phrase_matches(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, slop: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with ``n_words`` and ``matches``: item, first word and word after the last of every match.
 
@@ -120,37 +152,20 @@ def phrase_matches(docs: DataFrame, items: DataFrame, text: str = "text", window
     """
     wanted = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null").distinct()
     n_blocks = 1 + (wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    out = docs.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES)})
-    names = out.columns
-    for block in range(n_blocks):
+
+    def phrases(block):
         rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        phrases = Phrases([r["item"] for r in rows], [r["text"] for r in rows], window)
-
-        def search(batches, phrases=phrases):
-            for batch in batches:
-                counts, matches = [], []
-                for chunk in tb.chunks(batch.column(names.index(text))):
-                    words, hashes = _words(chunk)
-                    counts.append(np.diff(words.of))
-                    found, start = phrases.find(hashes, words.of, slop)
-                    matches.extend([] for _ in range(chunk.last - chunk.first))
-                    doc = np.searchsorted(words.of, start, "right") - 1
-                    key, start, stop = _runs(doc * len(phrases.items) + phrases.owner[found], start, start + phrases.length[found])
-                    for k, a, b in zip(key.tolist(), start.tolist(), stop.tolist(), strict=True):
-                        d, item = divmod(k, len(phrases.items))
-                        base = int(words.of[d])
-                        matches[chunk.first + d].append({"item": phrases.items[item], "start": a - base, "stop": b - base})
-                earlier = batch.column(names.index("matches"))
-                if any(matches) and pa.compute.sum(pa.compute.list_value_length(earlier)).as_py():
-                    matches = [a + b for a, b in zip(earlier.to_pylist(), matches, strict=True)]
-                columns = list(batch.columns)
-                columns[names.index("n_words")] = pa.array(np.concatenate(counts) if counts else [], pa.int64())
-                if any(matches):
-                    columns[names.index("matches")] = pa.array(matches, earlier.type)
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-        out = out.mapInArrow(search, out.schema)
-    return out
+        return Phrases([r["item"] for r in rows], [r["text"] for r in rows], window)
+
+    if n_blocks == 1:
+        return _search(docs, phrases(0), text, slop)
+    key, parts = F.xxhash64(text).alias("_key"), []
+    for block in range(n_blocks):
+        found = _search(docs.select(text), phrases(block), text, slop).where(F.size("matches") > 0)
+        parts.append(saved(found.select(key, "matches").dropDuplicates(["_key"]), "phrase-matches"))
+    found = reduce(DataFrame.unionByName, parts).groupBy("_key").agg(F.array_sort(F.flatten(F.collect_list("matches"))).alias("_found"))
+    out = _search(docs, Phrases([], []), text, slop).withColumn("_key", key)
+    return out.join(found, "_key", "left").withColumn("matches", F.coalesce("_found", "matches")).drop("_key", "_found")
 
 
 def hit_words(matches: str = "matches"):

@@ -47,6 +47,7 @@ def test_phrases_match_a_search_of_every_place(spark, block_bytes):
     rows = [(i, t, 3, "x") for i, t in enumerate(docs)]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_words int, matches string")
     found = phrases.phrase_matches(table, spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1  # however many blocks there are
     got = {r.doc_id: (r.n_words, r.hit, sorted({m.item for m in r.matches})) for r in found.withColumn("hit", phrases.hit_words()).collect()}
     assert got == {i: slow_hits(t, items) for i, t, *_ in rows}
 
