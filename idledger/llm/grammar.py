@@ -31,57 +31,65 @@ from pyspark.sql import functions as F
 from idledger.llm import textbytes as tb
 
 SHARD_IDS = 1 << 20
-ROUNDS = 4
-RULES_PER_ROUND = 1024
-LEAST_COUNT = 64
-SLOTS = 1 << 18
+RULE_BYTES = 12  # with its length
+LEAST_COUNT = 8  # a use saves two bytes, so fewer hardly pay for a rule
 MOST_WORDS = 3 << 19  # kept tokenized by a worker
 
 SCHEMA = ("part int, start long, doc_ids array<long>, counts array<long>, n_ids long, base int, "
           "rules binary, lengths binary, wide boolean, sequence binary")
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, per_round: int = RULES_PER_ROUND, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
     """``base``, rules and sequence of a Re-Pair grammar for non-negative ids.
 
-    A round counts all pairs, takes the most frequent ones that don't compete for an id (none is
-    the left part of one and the right part of another), and replaces each from left to right.
+    A round counts all pairs and takes those that occur ``least`` times, the most frequent first, unless they
+    compete for an id (none is the left part of one and the right part of another).  It replaces each from left
+    to right.  Rounds go on until no pair is left that pays for its rule.  If the new ids no longer fit 16 bits,
+    a grammar of more frequent pairs is tried too, and the smaller one kept.
     """
     seq = ids.astype(np.int64)
     base = int(seq.max()) + 1 if len(seq) else 0
     rules = np.zeros((0, 2), dtype=np.int64)
-    for _ in range(rounds):
-        if len(seq) < 2:
-            break
+    while len(seq) > 1:
         size = base + len(rules)
         pairs = seq[:-1] * size + seq[1:]
-        slot = (pairs * 0x9E3779B1 >> 7) & (SLOTS - 1)
-        known = np.zeros(SLOTS, dtype=np.int64)
-        known[slot] = pairs  # one pair stands for each slot; another gets its turn when that one is gone
-        own = known[slot] == pairs
-        count = np.bincount(slot[own], minlength=SLOTS)
-        best = np.flatnonzero(count >= least)
-        best = best[np.argsort(-count[best], kind="stable")][: 4 * per_round]
-        side: dict[int, int] = {}
+        alike = np.flatnonzero(seq[:-1] == seq[1:])
+        if len(alike):  # in a run of one id, every other pair overlaps the one before
+            head = np.append(True, np.diff(alike) > 1)
+            pairs[alike[(alike - np.maximum.accumulate(np.where(head, alike, 0))) % 2 == 1]] = -1
+        ordered = np.sort(pairs)
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        count = np.diff(np.append(first, len(ordered)))
+        often = (count >= least) & (ordered[first] >= 0)
+        best = ordered[first[often]][np.argsort(-count[often], kind="stable")]
+        side: dict[int, str] = {}
         chosen = []
-        for at, a, b in zip(best.tolist(), *(x.tolist() for x in np.divmod(known[best], size)), strict=True):
-            if a != b and side.get(a, 0) != 1 and side.get(b, 1) != 0:
-                side[a], side[b] = 0, 1
-                chosen.append(at)
-                if len(chosen) == per_round:
-                    break
+        for pair, a, b in zip(best.tolist(), *(x.tolist() for x in np.divmod(best, size)), strict=True):
+            if a == b and a not in side:
+                side[a] = "both"
+            elif a != b and side.get(a, "left") == "left" and side.get(b, "right") == "right":
+                side[a], side[b] = "left", "right"
+            else:
+                continue
+            chosen.append(pair)
         if not chosen:
             break
-        rule = np.full(SLOTS, -1, dtype=np.int64)
-        rule[chosen] = np.arange(len(chosen))
-        made = rule[slot]
-        place = np.flatnonzero((made >= 0) & own)  # no two overlap: no id is both left and right
-        seq[place] = size + made[place]
+        made = np.sort(np.array(chosen))
+        rule = np.minimum(np.searchsorted(made, pairs), len(made) - 1)
+        place = np.flatnonzero(made[rule] == pairs)  # no two overlap
+        seq[place] = size + rule[place]
         keep = np.ones(len(seq), dtype=bool)
         keep[place + 1] = False
         seq = seq[keep]
-        rules = np.concatenate([rules, np.stack(np.divmod(known[chosen], size), axis=1)])
-    return base, rules, seq
+        rules = np.concatenate([rules, np.stack(np.divmod(made, size), axis=1)])
+    found = base, rules, seq
+    if base <= 1 << 16 < base + len(rules):
+        return min(found, compress(ids, 2 * least), key=lambda g: _bytes(*g))
+    return found
+
+
+def _bytes(base: int, rules: np.ndarray, seq: np.ndarray) -> int:
+    return RULE_BYTES * len(rules) + (4 if base + len(rules) > 1 << 16 else 2) * len(seq)
 
 
 def rule_lengths(base: int, rules: np.ndarray) -> np.ndarray:

@@ -222,6 +222,16 @@ def test_grammar_round_trip_and_random_access():
     assert len(grammar.Shard(grammar.encode_shard(0, 0, [1], [cases[0]])).sequence) < len(cases[0]) / 3
 
 
+def test_grammar_finds_all_pairs_that_pay():
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 5000, 600)
+    copies = np.concatenate([x for _ in range(20) for x in (passage, draw.integers(0, 5000, 50))])
+    for ids, most in ((copies, 1100), (np.zeros(5000, np.int64), 16), (draw.integers(0, 150, 400_000) + 65_000, 400_000)):
+        base, rules, seq = grammar.compress(ids)
+        assert (grammar.expand(seq, base, rules) == ids).all()
+        assert len(seq) <= most
+
+
 def test_token_files_hold_the_library_s_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
