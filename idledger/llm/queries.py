@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idledger.llm import grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
+from idledger.llm import alignment, grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
 from idledger.llm.common import read, saved
 from idledger.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
 LEAST_REVISIT = 1000  # bytes; smaller payloads are stored each time
 
@@ -104,3 +105,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the sequences of 35 words or more that the corpus repeats."""
     return suffixtree.removed_words(read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its pairs are in the corpus."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    found = alignment.aligned(read(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
