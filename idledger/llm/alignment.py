@@ -15,6 +15,7 @@ Texts that are null or empty, or that a tokenizer can't give back byte for byte,
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idledger.llm import textbytes as tb
-from idledger.llm.blocks import counted, gathered, looked_up, numbers, span_sums, spread
+from idledger.llm.blocks import counted, gathered, hashes, looked_up, numbers, span_sums, spread
 from idledger.llm.common import saved
 
 BLANK = "▁"  # how pieces write a blank
@@ -32,6 +33,8 @@ BLANK = "▁"  # how pieces write a blank
 SPACE_ENDS = [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F]
 VISIBLE = np.ones(256, dtype=bool)
 VISIBLE[[*range(0x21), 0x7F, *SPACE_ENDS]] = False
+SLICE = 4096  # units encoded at a time; the libraries return large objects
+NONE = np.zeros(0, dtype=np.int64)
 LATIN = 0xC3  # lead byte of U+00C0 to U+00FF, none of them white space
 
 BLOCKS = ("block long, doc_ids array<long>, of binary, units binary, groups array<string>, sizes binary, links binary, "
@@ -56,6 +59,7 @@ class Tokenizers:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_file(bytes_path)
         self.a.encode_special_tokens = True
         letters = byte_letters()
@@ -70,11 +74,24 @@ class Tokenizers:
         self.blank = self.b.piece_to_id(BLANK)
         self.sizes = [np.array([len(b) for b in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes)]
 
-    def encode(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each unit, which stands for a blank and itself."""
-        a = [e.ids for e in self.a.encode_batch_fast([f" {u}" for u in units], add_special_tokens=False)]
-        b = self.b.encode(units, num_threads=1)
-        return a, [ids if unit else [self.blank] for unit, ids in zip(units, b, strict=True)]
+    def encode(self, units: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """For units, each standing for a blank and itself: whether both tokenizers keep its bytes; then, for those
+        that do, how many ids each of the two gives, and all ids in a row.
+        """
+        fits, counts, ids = [np.zeros(0, dtype=bool)], [[], []], [[], []]
+        for at in range(0, len(units), SLICE):
+            some = units[at : at + SLICE]
+            texts = [u.decode() for u in some]
+            a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+            b = [found if text else [self.blank] for text, found in zip(texts, self.b.encode(texts, num_threads=1), strict=True)]
+            same = [b"".join([self.a_bytes[i] for i in x]) == b" " + u == b"".join([self.b_bytes[i] for i in y])
+                    for u, x, y in zip(some, a, b, strict=True)]
+            fits.append(np.array(same, dtype=bool))
+            for side, found in enumerate((a, b)):
+                kept = [own for own, ok in zip(found, same, strict=True) if ok]
+                counts[side].append(np.array([len(own) for own in kept], dtype=np.int64))
+                ids[side].append(np.array([i for own in kept for i in own], dtype=np.int64))
+        return np.concatenate(fits), [np.concatenate([NONE, *c]) for c in counts], [np.concatenate([NONE, *i]) for i in ids]
 
 
 @lru_cache(maxsize=2)
@@ -103,15 +120,15 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
-def align(a: list[list[int]], b: list[list[int]], sizes: list[np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+def align(counts: list[np.ndarray], ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Aligned units: their groups as text, ids and groups (a column each), their links and where a unit's links begin.
 
-    A link is ``a << 32 | b``.  Both sides of a unit must cover the same bytes.
+    Each side has ``counts`` of ids for every unit, the ``ids`` in a row, and the ``sizes`` of its vocabulary's tokens in
+    bytes.  Both sides of a unit must cover the same bytes.  A link is ``a << 32 | b``.
     """
-    counts = [np.fromiter(map(len, side), dtype=np.int64, count=len(side)) for side in (a, b)]
-    ids = [np.fromiter((i for unit in side for i in unit), dtype=np.int64, count=int(n.sum())) for side, n in zip((a, b), counts, strict=True)]
+    units = len(counts[0])
     a_ends, b_ends = (np.cumsum(size[own]) for size, own in zip(sizes, ids, strict=True))
-    of = np.repeat(np.arange(len(a)), counts[0])  # the unit of each token of A
+    of = np.repeat(np.arange(units), counts[0])  # the unit of each token of A
     a_group, b_group = group_ends(a_ends, b_ends)
 
     group, side = np.concatenate([a_group, b_group]), np.repeat([0, 1], [len(a_group), len(b_group)])
@@ -120,11 +137,11 @@ def align(a: list[list[int]], b: list[list[int]], sizes: list[np.ndarray]) -> tu
     after = np.zeros(len(flat), dtype=np.int64)  # what follows a token: another of its kind, the other side, a group, a unit
     after[:-1] = np.where(group[1:] != group[:-1], 2 + (of[group[1:]] != of[group[:-1]]), side[1:] != side[:-1])
     text = "".join([f"{i}{',|;\n'[s]}" for i, s in zip(flat.tolist(), after.tolist(), strict=True)])
-    groups = text[:-1].split("\n") if len(a) else []
+    groups = text[:-1].split("\n") if units else []
 
     a_at, b_at = overlaps(a_ends, b_ends)
-    borders = np.searchsorted(of[a_at], np.arange(len(a) + 1))
-    n_groups = np.bincount(of[np.flatnonzero(a_group == np.arange(len(a_group)))], minlength=len(a))
+    borders = np.searchsorted(of[a_at], np.arange(units + 1))
+    n_groups = np.bincount(of[np.flatnonzero(a_group == np.arange(len(a_group)))], minlength=units)
     return groups, np.stack([*counts, n_groups], axis=1), ids[0][a_at] << 32 | ids[1][b_at], borders
 
 
@@ -152,25 +169,23 @@ def unit_spans(chunk: tb.Chunk, cut: bool) -> tuple[np.ndarray, np.ndarray, np.n
 def _block(number: int, doc_ids: pa.Array, chunk: tb.Chunk, both: Tokenizers) -> dict:
     """A block: its texts as units, the units' groups and links, and in how many texts each link is."""
     starts, ends, of = unit_spans(chunk, both.cut)
-    units, hashes = pd.factorize(tb.span_hashes(tb.byte_sums(chunk.data), starts, ends))
-    first = np.zeros(len(hashes), dtype=np.int64)
+    units, found = pd.factorize(hashes(chunk.data, starts, ends))
+    first = np.zeros(len(found), dtype=np.int64)
     first[units[::-1]] = np.arange(len(units))[::-1]
     contents = [chunk.data[s:e].tobytes() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-    a, b = both.encode([c.decode() for c in contents])
-    fits = np.fromiter((b"".join([both.a_bytes[i] for i in x]) == b" " + c == b"".join([both.b_bytes[i] for i in y])
-                        for c, x, y in zip(contents, a, b, strict=True)), dtype=bool, count=len(contents))
+    fits, *encoded = both.encode(contents)
     whole = (span_sums((~fits[units]).astype(np.int64), of) == 0) & (np.diff(chunk.offsets) > 0)
     units = (np.cumsum(fits) - 1)[units[np.repeat(whole, np.diff(of))]]
     of = np.append(0, np.cumsum(np.where(whole, np.diff(of), 0)))
-    kept = np.flatnonzero(fits).tolist()
-    groups, sizes, links, borders = align([a[i] for i in kept], [b[i] for i in kept], both.sizes)
+    groups, sizes, links, borders = align(*encoded, both.sizes)
     link, keys = pd.factorize(links)
 
     doc = np.repeat(np.arange(len(whole)), np.diff(of))
-    once = np.unique(doc * len(kept) + units)  # a text's distinct units, then its distinct links
-    unit = once % len(kept) if kept else once
+    kept = max(1, len(groups))
+    once = pd.unique(doc * kept + units)  # a text's distinct units, then its distinct links
+    unit = once % kept
     begin, end = borders[unit], borders[unit + 1]
-    held = np.unique(np.repeat(once // max(1, len(kept)), end - begin) * len(keys) + link[spread(begin, end)])
+    held = pd.unique(np.repeat(once // kept, end - begin) * len(keys) + link[spread(begin, end)])
     counts = np.bincount(held % max(1, len(keys)), minlength=len(keys)) if len(keys) else held
     return {"block": number, "doc_ids": doc_ids.to_pylist(), "of": of.tobytes(), "units": units.astype(np.int32).tobytes(),
             "groups": groups, "sizes": sizes.tobytes(), "links": link.astype(np.int32).tobytes(), "borders": borders.tobytes(),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from idledger.llm import textbytes as tb
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 
 def gathered(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Table, tb.Chunk]]:
@@ -46,6 +46,18 @@ def gathered(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iter
         yield from blocks()
 
 
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int = 1 << 19) -> np.ndarray:
+    """A 64-bit hash of each span, worked out some spans at a time to save memory."""
+    out, at = [np.zeros(0, dtype=np.uint64)], 0
+    while at < len(starts):
+        low = starts[at]
+        upto = max(at + 1, int(np.searchsorted(ends, low + size, "right")))
+        own = slice(at, upto)
+        out.append(tb.span_hashes(tb.byte_sums(data[low : ends[upto - 1]]), starts[own] - low, ends[own] - low))
+        at = upto
+    return np.concatenate(out)
+
+
 def counted(blocks: DataFrame) -> DataFrame:
     """``key`` and ``n``, the sum of the blocks' ``counts`` for it."""
     pairs = blocks.select(F.inline(F.arrays_zip("keys", "counts")))
