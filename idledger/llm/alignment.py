@@ -74,24 +74,33 @@ class Tokenizers:
         self.blank = self.b.piece_to_id(BLANK)
         self.sizes = [np.array([len(b) for b in side], dtype=np.int64) for side in (self.a_bytes, self.b_bytes)]
 
-    def encode(self, units: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    def encode(self, units: list[bytes], joined: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """For units, each standing for a blank and itself: whether both tokenizers keep its bytes; then, for those
         that do, how many ids each of the two gives, and all ids in a row.
+
+        The first ``joined`` units end visibly, so they are encoded many at a time, as one text.
         """
-        fits, counts, ids = [np.zeros(0, dtype=bool)], [[], []], [[], []]
-        for at in range(0, len(units), SLICE):
-            some = units[at : at + SLICE]
-            texts = [u.decode() for u in some]
-            a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-            b = [found if text else [self.blank] for text, found in zip(texts, self.b.encode(texts, num_threads=1), strict=True)]
-            same = [b"".join([self.a_bytes[i] for i in x]) == b" " + u == b"".join([self.b_bytes[i] for i in y])
-                    for u, x, y in zip(some, a, b, strict=True)]
-            fits.append(np.array(same, dtype=bool))
-            for side, found in enumerate((a, b)):
-                kept = [own for own, ok in zip(found, same, strict=True) if ok]
-                counts[side].append(np.array([len(own) for own in kept], dtype=np.int64))
-                ids[side].append(np.array([i for own in kept for i in own], dtype=np.int64))
-        return np.concatenate(fits), [np.concatenate([NONE, *c]) for c in counts], [np.concatenate([NONE, *i]) for i in ids]
+        fits, counts, ids = [], ([NONE], [NONE]), ([NONE], [NONE])
+        rest = [units[at : min(at + SLICE, joined)] for at in range(0, joined, SLICE)] + [[u] for u in units[joined:]]
+        rest.reverse()
+        while rest:
+            some = rest.pop()
+            raw = b" ".join([b"", *some])
+            text = raw.decode()
+            found = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:]) or [self.blank]
+            if all(b"".join([side[i] for i in own]) == raw for side, own in zip((self.a_bytes, self.b_bytes), found, strict=True)):
+                ends = np.cumsum([1 + len(u) for u in some])
+                for side, own in enumerate(found):
+                    ids[side].append(np.array(own, dtype=np.int64))
+                    last = np.searchsorted(np.cumsum(self.sizes[side][ids[side][-1]]), ends)
+                    counts[side].append(np.diff(last, prepend=-1))
+                fits.append(np.ones(len(some), dtype=bool))
+            elif len(some) == 1:
+                fits.append(np.zeros(1, dtype=bool))
+            else:  # one of them has something that a tokenizer changes
+                half = len(some) // 2
+                rest += [some[half:], some[:half]]
+        return np.concatenate(fits or [NONE.astype(bool)]), [np.concatenate(c) for c in counts], [np.concatenate(i) for i in ids]
 
 
 @lru_cache(maxsize=2)
@@ -116,7 +125,8 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All overlapping pairs, in order: between two neighbouring ends of either side lies exactly one pair."""
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]))
+    ends = ends[np.append(ends[1:] != ends[:-1], True)] if len(ends) else ends
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
@@ -145,15 +155,21 @@ def align(counts: list[np.ndarray], ids: list[np.ndarray], sizes: list[np.ndarra
     return groups, np.stack([*counts, n_groups], axis=1), ids[0][a_at] << 32 | ids[1][b_at], borders
 
 
-def unit_spans(chunk: tb.Chunk, cut: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the texts' units without the blank before them, and where each text's units begin."""
-    data, offsets = chunk.data, chunk.offsets
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """Bytes that surely don't end white space or a control character."""
+    visible = VISIBLE[data]
+    visible[1:] |= (data[:-1] == LATIN) & (data[1:] >= 0x80)
+    return visible
+
+
+def unit_spans(data: np.ndarray, offsets: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the texts' units without the blank before them, and where each text's units begin.
+
+    A text is cut at blanks after a ``visible`` byte.
+    """
     blank = np.zeros(len(data), dtype=bool)
-    if cut and len(data):
-        visible = VISIBLE[data]
-        visible[1:] |= (data[:-1] == LATIN) & (data[1:] >= 0x80)
-        blank[1:] = (data[1:] == 0x20) & visible[:-1]
-        blank[offsets[(offsets > 0) & (offsets < len(data))]] = False
+    blank[1:] = (data[1:] == 0x20) & visible[:-1]
+    blank[offsets[(offsets > 0) & (offsets < len(data))]] = False
     at = np.flatnonzero(blank)
     of = np.searchsorted(at, offsets) + np.arange(len(offsets))  # each text has a unit more than cuts
     starts, ends = np.zeros(of[-1], dtype=np.int64), np.zeros(of[-1], dtype=np.int64)
@@ -168,12 +184,16 @@ def unit_spans(chunk: tb.Chunk, cut: bool) -> tuple[np.ndarray, np.ndarray, np.n
 
 def _block(number: int, doc_ids: pa.Array, chunk: tb.Chunk, both: Tokenizers) -> dict:
     """A block: its texts as units, the units' groups and links, and in how many texts each link is."""
-    starts, ends, of = unit_spans(chunk, both.cut)
+    visible = is_visible(chunk.data) & both.cut
+    starts, ends, of = unit_spans(chunk.data, chunk.offsets, visible)
     units, found = pd.factorize(hashes(chunk.data, starts, ends))
     first = np.zeros(len(found), dtype=np.int64)
     first[units[::-1]] = np.arange(len(units))[::-1]
+    joined = (ends[first] > starts[first]) & np.append(visible, False)[ends[first] - 1]
+    order = np.argsort(~joined, kind="stable")
+    units, first = np.argsort(order)[units], first[order]
     contents = [chunk.data[s:e].tobytes() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-    fits, *encoded = both.encode(contents)
+    fits, *encoded = both.encode(contents, int(joined.sum()))
     whole = (span_sums((~fits[units]).astype(np.int64), of) == 0) & (np.diff(chunk.offsets) > 0)
     units = (np.cumsum(fits) - 1)[units[np.repeat(whole, np.diff(of))]]
     of = np.append(0, np.cumsum(np.where(whole, np.diff(of), 0)))
