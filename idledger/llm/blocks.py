@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from idledger.llm import textbytes as tb
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+SLICE_ROWS = 256
 
 
 def gathered(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Table, tb.Chunk]]:
@@ -37,11 +38,12 @@ def gathered(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iter
             number += 1
 
     for batch in batches:
-        held.append(batch)
-        weight += batch.nbytes
-        if weight >= size:
-            yield from blocks()
-            held, weight = [], 0
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            held.append(batch.slice(at, SLICE_ROWS))
+            weight += held[-1].nbytes
+            if weight >= size:
+                yield from blocks()
+                held, weight = [], 0
     if weight:
         yield from blocks()
 
