@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idledger.llm import textbytes as tb
-from idledger.llm.blocks import counted, gathered, hashes, looked_up, numbers, span_sums, spread
+from idledger.llm.blocks import counted, gathered, hashes, looked_up, numbers, packed, span_sums, spread
 from idledger.llm.common import saved
 
 BLANK = "▁"  # how pieces write a blank
@@ -37,11 +37,11 @@ SLICE = 4096  # units encoded at a time; the libraries return large objects
 NONE = np.zeros(0, dtype=np.int64)
 LATIN = 0xC3  # lead byte of U+00C0 to U+00FF, none of them white space
 
-BLOCKS = ("block long, doc_ids array<long>, of binary, units binary, groups array<string>, sizes binary, links binary, "
-          "borders binary, keys array<long>, counts array<long>")
-ARROW = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("of", pa.binary()), ("units", pa.binary()),
-                   ("groups", pa.list_(pa.string())), ("sizes", pa.binary()), ("links", pa.binary()), ("borders", pa.binary()),
+#: ``of``: where each text's ``units`` begin; ``links``: places in ``keys`` of all units' links; ``steps``: what begins with each.
+BLOCKS = "block long, doc_ids array<long>, of binary, units binary, links binary, steps binary, keys array<long>, counts array<long>"
+ARROW = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *((name, pa.binary()) for name in ("of", "units", "links", "steps")),
                    ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+TOKEN_A, TOKEN_B, GROUP, UNIT = 1, 2, 4, 8
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -130,29 +130,34 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
-def align(counts: list[np.ndarray], ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Aligned units: their groups as text, ids and groups (a column each), their links and where a unit's links begin.
+def align(counts: list[np.ndarray], ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All links of units in order, as ``a << 32 | b``, and what begins with each: tokens, a group, a unit.
 
     Each side has ``counts`` of ids for every unit, the ``ids`` in a row, and the ``sizes`` of its vocabulary's tokens in
-    bytes.  Both sides of a unit must cover the same bytes.  A link is ``a << 32 | b``.
+    bytes.  Both sides of a unit must cover the same bytes.
     """
-    units = len(counts[0])
     a_ends, b_ends = (np.cumsum(size[own]) for size, own in zip(sizes, ids, strict=True))
-    of = np.repeat(np.arange(units), counts[0])  # the unit of each token of A
-    a_group, b_group = group_ends(a_ends, b_ends)
-
-    group, side = np.concatenate([a_group, b_group]), np.repeat([0, 1], [len(a_group), len(b_group)])
-    order = np.argsort(2 * group + side, kind="stable")
-    group, side, flat = group[order], side[order], np.concatenate(ids)[order]
-    after = np.zeros(len(flat), dtype=np.int64)  # what follows a token: another of its kind, the other side, a group, a unit
-    after[:-1] = np.where(group[1:] != group[:-1], 2 + (of[group[1:]] != of[group[:-1]]), side[1:] != side[:-1])
-    text = "".join([f"{i}{',|;\n'[s]}" for i, s in zip(flat.tolist(), after.tolist(), strict=True)])
-    groups = text[:-1].split("\n") if units else []
-
     a_at, b_at = overlaps(a_ends, b_ends)
-    borders = np.searchsorted(of[a_at], np.arange(units + 1))
-    n_groups = np.bincount(of[np.flatnonzero(a_group == np.arange(len(a_group)))], minlength=units)
-    return groups, np.stack([*counts, n_groups], axis=1), ids[0][a_at] << 32 | ids[1][b_at], borders
+    group, unit = group_ends(a_ends, b_ends)[0][a_at], np.repeat(np.arange(len(counts[0])), counts[0])[a_at]
+    steps = sum(np.diff(at, prepend=-1).astype(bool) * what for at, what in ((a_at, TOKEN_A), (b_at, TOKEN_B), (group, GROUP), (unit, UNIT)))
+    return ids[0][a_at] << 32 | ids[1][b_at], steps.astype(np.uint8)
+
+
+def group_texts(links: np.ndarray, steps: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Each unit's groups as text, and its ids of A, ids of B and groups (a column each)."""
+    begins = [(steps & what) > 0 for what in (TOKEN_A, TOKEN_B, GROUP, UNIT)]
+    borders = np.append(np.flatnonzero(begins[3]), len(links))
+    sizes = np.stack([span_sums(b.astype(np.int64), borders) for b in begins[:3]], axis=1)
+    at = np.concatenate([np.flatnonzero(b) for b in begins[:2]])
+    side = np.repeat([0, 1], sizes[:, :2].sum(axis=0))
+    ids = np.where(side == 0, links[at] >> 32, links[at] & 0xFFFFFFFF)
+    group, unit = np.cumsum(begins[2])[at], np.cumsum(begins[3])[at]
+    order = np.argsort(2 * group + side, kind="stable")
+    ids, side, group, unit = ids[order], side[order], group[order], unit[order]
+    after = np.zeros(len(ids), dtype=np.int64)  # what follows an id: another of its side, the other side, a group, a unit
+    after[:-1] = np.where(group[1:] != group[:-1], 2 + (unit[1:] != unit[:-1]), side[1:] != side[:-1])
+    text = "".join([f"{i}{',|;\n'[s]}" for i, s in zip(ids.tolist(), after.tolist(), strict=True)])
+    return text[:-1].split("\n"), sizes
 
 
 def is_visible(data: np.ndarray) -> np.ndarray:
@@ -197,31 +202,31 @@ def _block(number: int, doc_ids: pa.Array, chunk: tb.Chunk, both: Tokenizers) ->
     whole = (span_sums((~fits[units]).astype(np.int64), of) == 0) & (np.diff(chunk.offsets) > 0)
     units = (np.cumsum(fits) - 1)[units[np.repeat(whole, np.diff(of))]]
     of = np.append(0, np.cumsum(np.where(whole, np.diff(of), 0)))
-    groups, sizes, links, borders = align(*encoded, both.sizes)
+    links, steps = align(*encoded, both.sizes)
+    borders = np.append(np.flatnonzero(steps & UNIT), len(links))
     link, keys = pd.factorize(links)
 
     doc = np.repeat(np.arange(len(whole)), np.diff(of))
-    kept = max(1, len(groups))
+    kept = len(borders)
     once = pd.unique(doc * kept + units)  # a text's distinct units, then its distinct links
     unit = once % kept
     begin, end = borders[unit], borders[unit + 1]
     held = pd.unique(np.repeat(once // kept, end - begin) * len(keys) + link[spread(begin, end)])
     counts = np.bincount(held % max(1, len(keys)), minlength=len(keys)) if len(keys) else held
-    return {"block": number, "doc_ids": doc_ids.to_pylist(), "of": of.tobytes(), "units": units.astype(np.int32).tobytes(),
-            "groups": groups, "sizes": sizes.tobytes(), "links": link.astype(np.int32).tobytes(), "borders": borders.tobytes(),
-            "keys": keys, "counts": counts}
+    return {"block": number, "doc_ids": doc_ids.to_pylist(), "of": packed(of), "units": packed(units.astype(np.int32)),
+            "links": packed(link.astype(np.int32)), "steps": packed(steps), "keys": keys, "counts": counts}
 
 
 def _aligned(block: dict, found: pa.Table) -> pa.Table:
     """Every text of a block with its groups and what the corpus says of its links."""
-    of, units, borders = numbers(block["of"]), numbers(block["units"], np.int32), numbers(block["borders"])
-    links = numbers(block["links"], np.int32)
+    of, units, links = numbers(block["of"], np.int64), numbers(block["units"]), numbers(block["links"])
+    groups, sizes = group_texts(block["keys"].values.to_numpy()[links], numbers(block["steps"], np.uint8))
+    n_links = sizes[:, 0] + sizes[:, 1] - sizes[:, 2]
+    borders = np.append(0, np.cumsum(n_links))
     at = found.column("at").to_numpy()
     n, best = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
     n[at], best[at] = found.column("n").to_numpy(), found.column("best").to_numpy()
-    sizes = numbers(block["sizes"]).reshape(-1, 3)
-    columns = [*sizes.T, np.diff(borders), span_sums(best[links], borders), span_sums(n[links], borders)]
-    groups = block["groups"].as_py()
+    columns = [*sizes.T, n_links, span_sums(best[links], borders), span_sums(n[links], borders)]
     texts = [";".join([groups[u] for u in units[a:b].tolist()]) for a, b in zip(of[:-1].tolist(), of[1:].tolist(), strict=True)]
     return pa.Table.from_arrays([block["doc_ids"].values, *(pa.array(span_sums(c[units], of)) for c in columns), pa.array(texts, pa.string())],
                                 names=[c.split()[0] for c in ALIGNED.split(", ")])

@@ -80,11 +80,14 @@ def looked_up(blocks: DataFrame, table: DataFrame, use: Callable[[dict, pa.Table
     return blocks.groupBy("block").cogroup(found.groupBy("in_block")).applyInArrow(run, schema)
 
 
-def numbers(scalar: pa.Scalar, dtype=np.int64) -> np.ndarray:
-    """A list or binary cell as an array."""
-    if isinstance(scalar, pa.ListScalar):
-        return scalar.values.to_numpy(zero_copy_only=False).astype(dtype, copy=False)
-    return np.frombuffer(scalar.as_py(), dtype=dtype)
+def packed(values: np.ndarray) -> bytes:
+    """Compressed contents of a column that only Python reads, since a block is stored once and shuffled once."""
+    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
+
+
+def numbers(cell: pa.BinaryScalar, dtype=np.int32) -> np.ndarray:
+    with pa.input_stream(cell.as_buffer(), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), dtype=dtype)
 
 
 def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
