@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idledger.llm import alignment, grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
+from idledger.llm import alignment, classes, grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
 from idledger.llm.common import read, saved
 from idledger.session import new_run_dir
 
@@ -113,3 +113,10 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.aligned(read(spark, data_dir, "documents"), *paths)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a class-based language model that never saw a fifth of them."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return classes.scored(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
