@@ -12,6 +12,7 @@ are a million of them at most.  The others form one class.  Counts of single wor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +39,7 @@ END = 0  # key of the token that ends each text
 BLOCKS = "block long, doc_ids array<long>, of binary, learn binary, tokens binary, keys array<long>, counts array<long>"
 ARROW = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("of", pa.binary()), ("learn", pa.binary()),
                    ("tokens", pa.binary()), ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
-TABLE = pa.schema([("share", pa.int32()), ("slot", pa.int32()), ("table", pa.binary())])
+TABLE = pa.schema([("share", pa.int32()), ("slot", pa.int32()), ("kind", pa.string()), ("table", pa.binary())])
 FOUND = "share int, found binary"
 SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -110,7 +111,8 @@ def neighbours(blocks: DataFrame, keys: np.ndarray, classes: np.ndarray) -> Data
     model = blocks.sparkSession.sparkContext.broadcast(Model(keys, np.append(classes, CLASSES), nothing, nothing, nothing))
 
     def row(share, slot, table):
-        return pa.RecordBatch.from_pydict({"share": [share], "slot": [slot], "table": [packed(table)]}, schema=TABLE)
+        kind = np.min_scalar_type(int(table.max()))  # most counts of a task are small
+        return pa.RecordBatch.from_pydict({"share": [share], "slot": [slot], "kind": [kind.str], "table": [packed(table.astype(kind))]}, schema=TABLE)
 
     def count(batches):
         own, table = model.value, np.zeros(rows * SHARES * width, dtype=np.int64)
@@ -127,12 +129,17 @@ def neighbours(blocks: DataFrame, keys: np.ndarray, classes: np.ndarray) -> Data
             yield row(share, TaskContext.get().partitionId() % SLOTS, table[share::SHARES])
 
     def add(tables: pa.Table) -> pa.Table:
-        total = sum(numbers(cell, np.int64) for cell in tables.column("table"))
+        total = sum(numbers(cell, kind.as_py()).astype(np.int64) for kind, cell in zip(tables.column("kind"), tables.column("table"), strict=True))
         return pa.Table.from_batches([row(tables.column("share")[0].as_py(), tables.column("slot")[0].as_py(), total)])
 
-    kinds = "share int, slot int, table binary"
-    parts = blocks.select("of", "learn", "tokens", "keys").mapInArrow(count, kinds)
-    return parts.groupBy("share", "slot").applyInArrow(add, kinds).groupBy("share").applyInArrow(add, kinds)
+    columns = "share int, slot int, kind string, table binary"
+    parts = blocks.select("of", "learn", "tokens", "keys").mapInArrow(count, columns)
+    return parts.groupBy("share", "slot").applyInArrow(add, columns).groupBy("share").applyInArrow(add, columns)
+
+
+def shares(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    for share, kind, cell in zip(*(batch.column(c) for c in ("share", "kind", "table")), strict=True):
+        yield share.as_py(), numbers(cell, kind.as_py()).reshape(-1, 2 * (CLASSES + 1)).astype(np.int64)
 
 
 def likelihood(pairs: np.ndarray) -> float:
@@ -157,13 +164,13 @@ def exchange(blocks: DataFrame, keys: np.ndarray, n: np.ndarray) -> tuple[np.nda
     classes[top] = np.arange(len(top))
     best = None
     for turn in range(ROUNDS + 1):
-        tables = saved(neighbours(blocks, keys, classes).select("share", "table"), "neighbours")
+        tables = saved(neighbours(blocks, keys, classes), "neighbours")
         own = np.append(classes, CLASSES)
 
         def sums(batches, own=own):
             for batch in batches:
-                for share, cell in zip(batch.column("share").to_pylist(), batch.column("table"), strict=True):
-                    table, pairs = numbers(cell, np.int64).reshape(-1, 2 * (CLASSES + 1)), np.zeros((CLASSES + 1, CLASSES + 1), dtype=np.int64)
+                for share, table in shares(batch):
+                    pairs = np.zeros((CLASSES + 1, CLASSES + 1), dtype=np.int64)
                     of = own[share::SHARES]
                     np.add.at(pairs, of, table[: len(of), : CLASSES + 1])
                     yield pa.RecordBatch.from_pydict({"share": pa.array([share], pa.int32()), "found": [pairs.tobytes()]})
@@ -178,8 +185,8 @@ def exchange(blocks: DataFrame, keys: np.ndarray, n: np.ndarray) -> tuple[np.nda
 
         def moves(batches, pairs=pairs):
             for batch in batches:
-                for share, cell in zip(batch.column("share").to_pylist(), batch.column("table"), strict=True):
-                    found = likeliest(numbers(cell, np.int64).reshape(-1, 2 * (CLASSES + 1)), pairs)
+                for share, table in shares(batch):
+                    found = likeliest(table, pairs)
                     yield pa.RecordBatch.from_pydict({"share": pa.array([share], pa.int32()), "found": [found.astype(np.int64).tobytes()]})
 
         moved = np.zeros(len(keys) + 1, dtype=np.int64)
