@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idledger.llm import alignment, classes, grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
+from idledger.llm import alignment, classes, collocations, grammar, language, minhash, mixing, phrases, pii, runindex, simhash, suffixtree, warc
 from idledger.llm.common import read, saved
 from idledger.session import new_run_dir
 
@@ -120,3 +120,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 1, F.lit(False))
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
     return classes.scored(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
