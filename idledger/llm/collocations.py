@@ -3,6 +3,7 @@
 A *stripe* is a phrase with a counter of the words after it.  Each task builds the stripes of its texts, and Spark merges
 them entry by entry, so the stripe of a very common word is never in one task.  Merged stripes say all that is needed:
 an entry is how often the longer phrase occurs, and the largest entry whether one extension takes the phrase over.
+The empty phrase has a stripe for each language, which counts its words.
 
 A phrase can only be frequent if the phrases inside it are.  So stripes grow by a word at a time, and only around
 phrases that were frequent before.  Tasks know those by a bitmap of fixed size: a hash that it has by chance costs some
@@ -35,10 +36,26 @@ BORDER = np.zeros(256, dtype=bool)  # what ends a piece of text
 BORDER[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 INSIDE &= ~BORDER
 
-BLOCKS = "tokens binary, pieces binary, keys binary, texts binary, of binary, langs array<string>, sizes array<long>"
-ARROW = pa.schema([*((name, pa.binary()) for name in ("tokens", "pieces", "keys", "texts", "of")), ("langs", pa.list_(pa.string())), ("sizes", pa.list_(pa.int64()))])
-STRIPES = "prefix array<long>, key array<long>, n array<long>"
-NAMES = "key long, lang string, phrase string, firsts array<long>, rests array<long>"
+BLOCKS = "tokens binary, pieces binary, keys binary, texts binary, of binary, langs array<string>, salts array<long>"
+ARROW = pa.schema([*((name, pa.binary()) for name in ("tokens", "pieces", "keys", "texts", "of")), ("langs", pa.list_(pa.string())), ("salts", pa.list_(pa.int64()))])
+#: The five constants of the 64-bit xxHash.
+PRIMES = [np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)]
+
+
+def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64(a, b)`` gives for 64-bit integers."""
+    def turned(x, by):
+        return (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+
+    p1, p2, p3, p4, p5 = PRIMES
+    out = np.full(len(a), 42, dtype=np.uint64)
+    for x in (a.view(np.uint64), b.view(np.uint64)):
+        out = (out + p5 + np.uint64(8)) ^ (turned(x * p2, 31) * p1)
+        out = turned(out, 27) * p1 + p4
+        out = (out ^ (out >> np.uint64(33))) * p2
+        out = (out ^ (out >> np.uint64(29))) * p3
+        out = out ^ (out >> np.uint64(32))
+    return out.view(np.int64)
 
 
 def _block(langs: pa.ChunkedArray, chunk: tb.Chunk) -> dict:
@@ -54,26 +71,19 @@ def _block(langs: pa.ChunkedArray, chunk: tb.Chunk) -> dict:
     first = np.zeros(len(keys), dtype=np.int64)
     first[tokens[::-1]] = np.arange(len(tokens))[::-1]
     passed = np.append(0, np.cumsum(BORDER[data]))[words.starts] + doc  # grows at each border and text
-    return {"tokens": packed(tokens.astype(np.int32)), "pieces": packed(np.diff(passed, prepend=-1) > 0), "keys": packed(keys),
+    return {"tokens": packed(tokens.astype(np.int32)), "pieces": packed(np.diff(passed, prepend=-1) > 0), "keys": packed(keys.view(np.int64)),
             "texts": packed(np.frombuffer(b"\n".join([data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[first], strict=True)]), dtype=np.uint8)),
-            "of": packed(lang[doc[first]].astype(np.int32)), "langs": list(names), "sizes": np.bincount(lang[doc], minlength=len(names))}
-
+            "of": packed(lang[doc[first]].astype(np.int32)), "langs": list(names), "salts": salt.view(np.int64)}
 
-class Grams:
-    """The phrases of a block: ``key(k)`` has the hash of the ``k`` words from each place, ``fits(k)`` if one piece has them all."""
 
-    def __init__(self, batch: pa.RecordBatch, row: int):
-        self.cells = {c: batch.column(c)[row] for c in batch.schema.names}
-        self.tokens = numbers(self.cells["tokens"])
-        self.piece = np.cumsum(numbers(self.cells["pieces"], bool))
-        self.sums = tb.sums(numbers(self.cells["keys"], np.uint64)[self.tokens])
-
-    def key(self, k: int) -> np.ndarray:
-        return tb.gram_hashes(self.sums, k).view(np.int64)
-
-    def fits(self, k: int) -> np.ndarray:
-        n = max(0, len(self.piece) - k + 1)
-        return self.piece[:n] == self.piece[len(self.piece) - n :]
+def phrases_of(cells: dict, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the phrases of ``k`` words from each place of a block, and whether one piece of text has all their words."""
+    keys = numbers(cells["keys"], np.int64)[numbers(cells["tokens"])]
+    for _ in range(k - 1):
+        keys = pair_hash(keys[:-1], keys[1:])
+    piece = np.cumsum(numbers(cells["pieces"], bool))
+    n = max(0, len(piece) - k + 1)
+    return keys, piece[:n] == piece[len(piece) - n :]
 
 
 def bitmap(frequent: DataFrame) -> np.ndarray:
@@ -89,52 +99,59 @@ def known(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(keys & (BITS - 1)) >> 6] >> (keys & 63)) & 1 > 0
 
 
-def stripes(blocks: DataFrame, k: int, shorter: np.ndarray | None) -> DataFrame:
-    """``prefix`` (a phrase of ``k`` - 1 words), ``key`` (with a word more) and ``n``, if both phrases inside are in ``shorter``."""
+def stripes(blocks: DataFrame, k: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """Frequent phrases of ``k`` words: ``key``, how often they occur (``n``), and the phrases without their last word
+    (``prefix``) and without their first (``rest``).  Both must be in ``shorter``.  A single word's prefix is its language.
+    """
     shared = blocks.sparkSession.sparkContext.broadcast(shorter)
 
     def build(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                grams = Grams(batch, row)
-                at, keys = np.flatnonzero(grams.fits(k)), grams.key(k)
-                prefix = grams.key(k - 1) if k > 1 else np.zeros(len(keys), dtype=np.int64)
-                if k > 1:
-                    usual = known(shared.value, prefix)
+                cells = {c: batch.column(c)[row] for c in batch.schema.names}
+                if k == 1:
+                    rest = numbers(cells["keys"], np.int64)
+                    prefix = cells["salts"].values.to_numpy()[numbers(cells["of"])] if len(rest) else rest
+                    n = np.bincount(numbers(cells["tokens"]), minlength=len(rest))
+                else:
+                    keys, _ = phrases_of(cells, k - 1)
+                    at = np.flatnonzero(phrases_of(cells, k)[1])
+                    usual = known(shared.value, keys)
                     at = at[usual[at] & usual[at + 1]]
-                entry, found = pd.factorize(keys[at])
-                first = np.zeros(len(found), dtype=np.int64)
-                first[entry] = at
-                yield pa.RecordBatch.from_arrays([pa.array([v], pa.list_(pa.int64())) for v in (prefix[first], found, np.bincount(entry, minlength=len(found)))],
-                                                 names=["prefix", "key", "n"])
+                    entry, found = pd.factorize(pair_hash(keys[at], keys[at + 1]))
+                    first = np.zeros(len(found), dtype=np.int64)
+                    first[entry] = at
+                    prefix, rest, n = keys[first], keys[first + 1], np.bincount(entry, minlength=len(found))
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.list_(pa.int64())) for v in (prefix, rest, n)], names=["prefix", "rest", "n"])
 
-    entries = blocks.select("tokens", "pieces", "keys").mapInArrow(build, STRIPES).select(F.inline(F.arrays_zip("prefix", "key", "n")))
-    merged = entries.groupBy("prefix", "key").agg(F.sum("n").alias("n"))
-    return saved(merged.where(F.col("n") >= LEAST), f"stripes-{k}")
+    schema = "prefix array<long>, rest array<long>, n array<long>"
+    entries = blocks.drop("texts", "langs").mapInArrow(build, schema).select(F.inline(F.arrays_zip("prefix", "rest", "n")))
+    merged = entries.groupBy("prefix", "rest").agg(F.sum("n").alias("n"))
+    return merged.withColumn("key", F.col("rest") if k == 1 else F.xxhash64("prefix", "rest"))
 
 
-def phrase_names(blocks: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The text of each phrase in ``wanted``, and the keys of what each cut leaves before and after it."""
-    shared = blocks.sparkSession.sparkContext.broadcast(wanted)
+def longer_phrases(entries: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``entries`` with their language, words, and how often the phrases occur that they begin with (``heads``) and end with (``tails``)."""
+    begin = shorter.select(F.col("key").alias("prefix"), "lang", "words", "heads")
+    end = shorter.select(F.col("key").alias("rest"), F.element_at("words", -1).alias("last"), "tails")
+    return entries.join(begin, "prefix").join(end, "rest").select(
+        "key", "prefix", "rest", "n", "lang", F.array_append("words", F.col("last")).alias("words"),
+        F.array_append("heads", F.col("n")).alias("heads"), F.array_append("tails", F.col("n")).alias("tails"))
+
+
+def word_texts(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of single words; some more than those ``wanted`` are given."""
+    shared = blocks.sparkSession.sparkContext.broadcast(bitmap(wanted))
 
     def name(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                grams = Grams(batch, row)
-                texts, of, langs = numbers(grams.cells["texts"], np.uint8).tobytes().decode().split("\n"), numbers(grams.cells["of"]), grams.cells["langs"].as_py()
-                keys = {k: grams.key(k) for k in range(1, LONGEST + 1)}
-                for k in range(2, LONGEST + 1):
-                    at = np.flatnonzero(grams.fits(k) & known(shared.value, keys[k]))
-                    at = at[np.unique(keys[k][at], return_index=True)[1]]
-                    words = np.stack([grams.tokens[at + i] for i in range(k)], axis=1)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(keys[k][at]), pa.array([langs[of[w]] for w in words[:, 0]], pa.string()),
-                        pa.array([" ".join([texts[w] for w in own]) for own in words.tolist()], pa.string()),
-                        pa.array(list(np.stack([keys[i][at] for i in range(1, k)], axis=1)), pa.list_(pa.int64())),
-                        pa.array(list(np.stack([keys[k - i][at + i] for i in range(1, k)], axis=1)), pa.list_(pa.int64())),
-                    ], names=["key", "lang", "phrase", "firsts", "rests"])
-
-    return blocks.mapInArrow(name, NAMES).dropDuplicates(["key"])
+                keys = numbers(batch.column("keys")[row], np.int64)
+                texts = numbers(batch.column("texts")[row], np.uint8).tobytes().decode().split("\n")
+                at = np.flatnonzero(known(shared.value, keys))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array([texts[i] for i in at.tolist()], pa.string())], names=["key", "text"])
+
+    return blocks.select("keys", "texts").mapInArrow(name, "key long, text string").dropDuplicates(["key"])
 
 
 def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
@@ -153,25 +170,34 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
 
     rows = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
     blocks = saved(rows.mapInArrow(encode, BLOCKS), "phrase-blocks")
-    levels = [stripes(blocks, 1, None)]
+    words = saved(stripes(blocks, 1), "stripes-1")
+    sizes = words.groupBy(F.col("prefix").alias("lang")).agg(F.sum("n").alias("words"))
+    usual = words.where(F.col("n") >= LEAST)
+    level = usual.select("key", "n", F.col("prefix").alias("lang"), F.array("key").alias("words"), F.array("n").alias("heads"), F.array("n").alias("tails"))
+    found = None
     for k in range(2, LONGEST + 1):
-        levels.append(stripes(blocks, k, bitmap(levels[-1])))
-    longer = levels[1].unionByName(levels[2]).unionByName(levels[3])
-    found = saved(longer.join(phrase_names(blocks, bitmap(longer)), "key"), "phrases")
-
-    counts = levels[0].unionByName(longer).select("key", "n")
-    cuts = found.select("key", F.col("n").alias("a"), F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "part"))
-    cuts = cuts.join(counts.select(F.col("key").alias("first"), F.col("n").alias("l")), F.col("part.firsts") == F.col("first"))
-    cuts = cuts.join(counts.select(F.col("key").alias("rest"), F.col("n").alias("r")), F.col("part.rests") == F.col("rest"))
-    score = F.expr(f"cast(a as decimal(20, 0)) * {SCALE} div (cast(l as decimal(20, 0)) + r)")
-    weakest = cuts.groupBy("key").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
-
-    inner = F.explode(F.array("prefix", F.col("rests")[0]))  # both phrases that are a word shorter
+        entries = stripes(blocks, k, bitmap(level)).where(F.col("n") >= LEAST)
+        level = saved(longer_phrases(entries, level), f"stripes-{k}")
+        found = found.unionByName(level) if found else level
+
+    cut = F.sequence(F.lit(1), F.size("words") - 1)
+    parts = F.transform(cut, lambda i: F.struct(i.alias("cut"), F.element_at("heads", i).alias("l"), F.element_at("tails", F.size("words") - i).alias("r")))
+    score = f"cast(n as decimal(20, 0)) * {SCALE} div (cast(p.l as decimal(20, 0)) + p.r)"
+    weakest = F.expr(f"array_min(transform(parts, p -> struct({score} as score, p.cut, p.l, p.r)))")
+
+    inner = F.explode(F.array("prefix", "rest"))  # both phrases that are a word shorter
     over = found.select(inner.alias("key"), "n").groupBy("key").agg(F.max("n").alias("over"))
     taken = F.expr(f"cast(over as decimal(20, 0)) * 100 >= cast(n as decimal(20, 0)) * {TAKEN_OVER}")
-    kept = found.join(over, "key", "left").where(~F.coalesce(taken, F.lit(False))).join(weakest, "key")
-
-    sizes = blocks.select(F.inline(F.arrays_zip("langs", "sizes"))).groupBy(F.col("langs").alias("lang")).agg(F.sum("sizes").alias("words"))
-    best = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("n"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).join(sizes, "lang")
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "weakest.l", "weakest.r", F.col("words").alias("n"), "weakest.score")
+    kept = found.join(over, "key", "left").where(~F.coalesce(taken, F.lit(False))).withColumn("parts", parts).withColumn("weakest", weakest)
+
+    order = [F.desc("weakest.score"), F.desc("n")]
+    by_lang = Window.partitionBy("lang")
+    best = saved(kept.withColumn("rank", F.rank().over(by_lang.orderBy(*order))).where(F.col("rank") <= most), "best")  # with all ties
+    parts = best.select("key", F.posexplode("words").alias("at", "word"))
+    texts = word_texts(blocks, parts.select(F.col("word").alias("key"))).withColumnRenamed("key", "word")
+    spelt = parts.join(texts, "word").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("spelt"))
+    named = best.join(spelt, "key").withColumn("phrase", F.array_join(F.col("spelt.text"), " "))
+    ranked = named.withColumn("rank", F.row_number().over(by_lang.orderBy(*order, "phrase"))).where(F.col("rank") <= most)
+    names = blocks.select(F.inline(F.arrays_zip("salts", "langs"))).distinct().select(F.col("salts").alias("lang"), F.col("langs").alias("name"))
+    return ranked.join(sizes.withColumnRenamed("words", "total"), "lang").join(names, "lang").select(
+        F.col("name").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "weakest.l", "weakest.r", F.col("total").alias("n"), "weakest.score")
