@@ -19,6 +19,7 @@ store.  Columns:
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -33,6 +34,7 @@ from idledger.llm import textbytes as tb
 SHARD_IDS = 1 << 20
 RULE_BYTES = 12  # with its length
 LEAST_COUNT = 8  # a use saves two bytes, so fewer hardly pay for a rule
+MARKS = 1 << 18
 MOST_WORDS = 3 << 19  # kept tokenized by a worker
 
 SCHEMA = ("part int, start long, doc_ids array<long>, counts array<long>, n_ids long, base int, "
@@ -75,9 +77,13 @@ def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray
         if not chosen:
             break
         made = np.sort(np.array(chosen))
-        rule = np.minimum(np.searchsorted(made, pairs), len(made) - 1)
-        place = np.flatnonzero(made[rule] == pairs)  # no two overlap
-        seq[place] = size + rule[place]
+        marked = np.zeros(MARKS, dtype=bool)  # most pairs miss it, and only the others are searched
+        marked[(made ^ (made >> 16)) & (MARKS - 1)] = True
+        place = np.flatnonzero(marked[(pairs ^ (pairs >> 16)) & (MARKS - 1)])
+        rule = np.minimum(np.searchsorted(made, pairs[place]), len(made) - 1)
+        hit = made[rule] == pairs[place]
+        place, rule = place[hit], rule[hit]  # no two overlap
+        seq[place] = size + rule
         keep = np.ones(len(seq), dtype=bool)
         keep[place + 1] = False
         seq = seq[keep]
@@ -189,6 +195,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_file(path)
         added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.whole = "|".join([*added, COMPOSED_LOWER])
