@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Links with a NULL end are left out; a node linked only to itself is its own component.
     """
     shared_dir(links.sparkSession)
-    ends = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    ends = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = ends.distinct().checkpoint()
     edges, steps = first.where("a != b"), []
     while not edges.isEmpty():

@@ -103,6 +103,19 @@ class Store:
             self._writer(df.select(*schema.fieldNames()), "overwrite").parquet(staged)
         self.overwrite(name, self.spark.read.schema(schema).parquet(staged), schema)
 
+    def take_out(self, name: str, taken: DataFrame, schema: StructType, run_id: str) -> None:
+        """Removes the rows ``taken`` from a table; safe to repeat, whatever was appended in between.
+
+        What stays is saved in a folder of its own at each try.  A try that stopped while it replaced the table left it
+        without its success mark; the next one then puts the saved rows back first.
+        """
+        folder = f"{self.path('staging')}/{name}/{run_id}"
+        tries = [t for t in fs.list_dirs(self.spark, folder) if fs.exists(self.spark, f"{folder}/{t}/_SUCCESS")]
+        if tries and not fs.exists(self.spark, f"{self.path(name)}/_SUCCESS"):
+            self.overwrite(name, self.spark.read.schema(schema).parquet(f"{folder}/{tries[-1]}"), schema)
+        rest = self.read(name, schema).select(*schema.fieldNames()).exceptAll(taken)
+        self.overwrite_staged(name, rest, schema, f"{run_id}/{len(fs.list_dirs(self.spark, folder)):04d}")
+
     def clear(self, name: str, schema: StructType) -> None:
         """Empties a table (keeps the folder, so readers see zero rows)."""
         self.overwrite(name, self.spark.createDataFrame([], schema), schema)

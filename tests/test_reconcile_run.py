@@ -2,6 +2,7 @@ import pytest
 
 from idledger import schemas
 from idledger.plans import reconcile_run as plans
+from idledger.session import new_run_dir
 
 from conftest import assert_same, data_dir, duck
 
@@ -42,20 +43,37 @@ def test_repeating_a_run_adds_nothing(spark):
     assert first == again
 
 
-def test_requests_staged_after_a_run_outlive_its_repeat(spark):
+@pytest.mark.parametrize("step", ["ledger", "clear-requests", "clear-responses"])
+def test_requests_staged_after_a_run_outlive_its_repeat(spark, step):
     from idledger import schemas
     d = data_dir("sf0.001")
     store = plans.seeded_store(spark, d, "late")
     answers = spark.createDataFrame([("a@example.test", "x", "b")], "identifier string, advertising_id string, bucket_id string")
     late = spark.createDataFrame([(5, "EMAIL", 99, "{}")], schemas.REQUESTS)
     with pytest.raises(plans.Interrupted):
-        plans.run_reconcile(store, answers, 100, "r1", stop_after="ledger")
+        plans.run_reconcile(store, answers, 100, "r1", stop_after=step)
     store.append("requests", late, schemas.REQUESTS)
     for _ in range(2):
         plans.run_reconcile(store, answers, 100, "r1")
         assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == [(5, "EMAIL", 99, "{}")]
 
 
+def test_a_half_replaced_staging_table_is_restored(spark):
+    # The stop is made up: the saved remainder exists, the table is empty and lacks its success mark.
+    store = plans.Store(spark, new_run_dir(spark, "half"))
+    row = spark.createDataFrame([(5, "EMAIL", 99, "{}")], schemas.REQUESTS)
+    nothing = spark.createDataFrame([], schemas.REQUESTS)
+    store.append("requests", row, schemas.REQUESTS)
+    store.take_out("requests", nothing, schemas.REQUESTS, "r1-rest")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        store.clear("requests", schemas.REQUESTS)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    store.take_out("requests", nothing, schemas.REQUESTS, "r1-rest")
+    assert store.read("requests", schemas.REQUESTS).count() == 1
+
+
 def test_working_tables_registered_in_catalog(spark):
     d = data_dir("sf0.001")
     store = plans.seeded_store(spark, d, "catalog")
