@@ -174,3 +174,20 @@ def merge_staged(queue: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("k")).alias("_k"))
     return per_batch.select("src_typ", "rnk_num", build_payload("src_typ", F.col("_k")).alias("payload"),
                             F.size("_k").cast("long").alias("n_keys"))
+
+
+def has_copies(queue: DataFrame) -> bool:
+    """Whether some batch number of a type is staged more than once.
+
+    Every run numbers its batches from 1, so this tells whether requests of several runs wait together.
+    """
+    return bool(queue.groupBy("src_typ", "rnk_num").count().where(F.col("count") > 1).take(1))
+
+
+def recut(queue: DataFrame, run_ts: int, sizes: dict[str, int] | None = None) -> DataFrame:
+    """The distinct keys of everything staged, cut into new batches.
+
+    No batch exceeds its type's size and no key is in two batches, however many runs left requests behind.
+    """
+    keys = queue.select("src_typ", F.explode(payload_keys("payload", "src_typ")).alias("request_key"))
+    return request_payloads(batch_assign(keys.where(F.col("request_key").isNotNull()).distinct(), sizes), run_ts)

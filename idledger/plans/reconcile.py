@@ -50,7 +50,8 @@ def failed_batches(replies: DataFrame) -> DataFrame:
         "src_typ", "rnk_num", F.col("lane").cast("int").alias("lane"),
         F.col("attempt").cast("int").alias("attempts"), F.col("http_status").alias("status"),
         F.lit(None).cast("string").alias("body"),
-        F.concat(F.lit("reply "), F.col("reply_id").cast("string"), F.lit(" has no mapped array")).alias("error"))
+        F.concat(F.lit("reply "), F.col("reply_id").cast("string"), F.lit(" has no mapped array")).alias("error"),
+        F.unix_seconds("received_at").alias("answered_at"))
 
 
 def phone_zero_restore(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:

@@ -57,7 +57,7 @@ RUN_EVENTS = StructType(RUN_LOG.fields + [StructField("run_id", S, True)])
 
 OUTCOMES = _s(
     ("src_typ", S), ("rnk_num", L), ("lane", I), ("attempts", I), ("status", I),
-    ("body", S), ("error", S),
+    ("body", S), ("error", S), ("answered_at", L),
 )
 
 OUTCOMES_RUN = StructType(OUTCOMES.fields + [StructField("run_id", S, True)])
