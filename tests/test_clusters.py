@@ -66,3 +66,20 @@ def test_settles_in_few_rounds_whatever_the_order_of_ids(spark):
 def test_lone_and_null_links(spark):
     links = spark.createDataFrame([(1, 1), (2, 3), (3, 3), (None, 4), (5, None)], "a bigint, b bigint")
     assert {(r.node, r.label) for r in connected_components(links).collect()} == {(1, 1), (2, 2), (3, 2)}
+
+
+def test_few_links_are_joined_in_few_jobs(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(0, 999) if i % 100 != 99], "a bigint, b bigint")
+    before = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+    got = {(r.node, r.label) for r in connected_components(links).collect()}
+    assert got == {(i, i // 100 * 100) for i in range(1000)}
+    assert spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs() - before < 30  # whatever the length of the chains
+
+
+@pytest.mark.parametrize("few_links", [0, 40])
+def test_rounds_and_the_rest_agree(spark, few_links):
+    # Names, so that nodes needn't be numbers; the chain is longer than one task may join.
+    chain = [f"n{i * 37 % 101:03d}" for i in range(101)]
+    links = spark.createDataFrame([*zip(chain, chain[1:]), ("x", "y"), ("z", "z")], "a string, b string")
+    got = {(r.node, r.label) for r in connected_components(links, few_links=few_links).collect()}
+    assert got == {*((n, "n000") for n in chain), ("x", "x"), ("y", "x"), ("z", "z")}
