@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from idledger.functions.keys import PENDING, request_key
 from idledger.operators.ledger import KEY, small_side, with_key
+from idledger.operators.sizing import enough_tasks
 from idledger.plans.collect import DEFAULT_RUN_TS, SOURCE_UNION_SQL, candidates
 from idledger.schemas import LEDGER_COLUMNS, PROV
 from idledger.session import new_run_dir
@@ -42,8 +43,9 @@ def rebuilt(sightings: DataFrame, history: DataFrame, buckets: DataFrame, run_ts
 def ledger_rebuild(spark: SparkSession, data_dir: str, run_ts: int = DEFAULT_RUN_TS) -> DataFrame:
     """Writes a new ledger from the configured sources, ``history`` and ``bucket_feed``; history stays as it is."""
     store = Store(spark, new_run_dir(spark, "rebuild"))
-    store.write_ledger(rebuilt(candidates(spark, data_dir, run_ts), read_table(spark, data_dir, "history"),
-                               read_table(spark, data_dir, "bucket_feed"), run_ts), run_ts, "rebuild")
+    sightings, history = candidates(spark, data_dir, run_ts), read_table(spark, data_dir, "history")
+    with enough_tasks(spark, sightings.count() + history.count()):
+        store.write_ledger(rebuilt(sightings, history, read_table(spark, data_dir, "bucket_feed"), run_ts), run_ts, "rebuild")
     return store.ledger()
 
 
