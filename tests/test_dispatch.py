@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import Row
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from idledger import schemas
 from idledger.operators import envelopes
-from idledger.operators.dispatch import HttpTransport, dispatch
+from idledger.operators.dispatch import HttpTransport, _post_lane, dispatch
 from idledger.plans import map_run
 from idledger.session import new_run_dir
 from idledger.sources.store import Store
@@ -183,3 +184,16 @@ def test_map_run_logs_lane_events(spark):
     assert summary == {1: (1, 1, 0), 2: (1, 0, 1), 3: (1, 1, 0)}
     durations = {r.lane: r.finished for r in run_log.run_durations(spark, folder).collect()}
     assert durations == {1: True, 2: True, 3: True}
+
+
+def test_a_lane_holds_one_answer_at_a_time():
+    posted = []
+
+    def transport(request):
+        posted.append(request["rnk_num"])
+        return 200, "made-up answer"
+
+    batches = pd.DataFrame([("EMAIL", n, n, 1, "AAEC") for n in (1, 2, 3)], columns=["src_typ", "rnk_num", "rec_num", "lane", "envelope"])
+    lane = _post_lane(transport, 1, 0.0, WaitLog(), 0, None, lambda: 0.0)(iter([batches]))
+    for n in (1, 2, 3):
+        assert list(next(lane)["rnk_num"]) == [n] and posted == list(range(1, n + 1))
