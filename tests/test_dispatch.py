@@ -197,3 +197,21 @@ def test_a_lane_holds_one_answer_at_a_time():
     lane = _post_lane(transport, 1, 0.0, WaitLog(), 0, None, lambda: 0.0)(iter([batches]))
     for n in (1, 2, 3):
         assert list(next(lane)["rnk_num"]) == [n] and posted == list(range(1, n + 1))
+
+
+def test_answers_are_opened_once(spark):
+    # A reply is opened by each mention of the decryption in the plan; it takes most of the time of a large run.
+    folder = new_run_dir(spark, "outcomes")
+    spark.createDataFrame([], schemas.OUTCOMES_RUN).write.parquet(folder)
+    outcomes = spark.read.schema(schemas.OUTCOMES_RUN).parquet(folder)
+    responses = map_run.responses_of(map_run.opened_outcomes(outcomes, envelopes.key_frame(spark, SECRET)), 1)
+    plan = responses._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aesDecrypt") == 1 and plan.count("from_json") == 1
+
+
+def test_null_and_empty_answers_are_staged_alike(spark):
+    mapped = "array<struct<identifier: string, advertising_id: string, bucket_id: string>>"
+    rows = [("EMAIL", 1, [("a", None, "b"), None]), ("EMAIL", 2, []), ("EMAIL", 3, None)]
+    opened = spark.createDataFrame(rows, f"src_typ string, rnk_num bigint, mapped {mapped}")
+    got = {tuple(r) for r in map_run.responses_of(opened, 7).collect()}
+    assert got == {(7, "EMAIL", 1, "a", None, "b"), (7, "EMAIL", 1, None, None, None)}
