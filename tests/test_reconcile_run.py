@@ -125,3 +125,17 @@ def test_reconcile_over_base_and_deltas_equals_whole_ledger(spark, buckets):
     assert Counter(map(tuple, after.select(*schemas.LEDGER_COLUMNS).collect())) == want_ledger
     history = store.read_run("history", schemas.HISTORY, "r1").select(*schemas.LEDGER_COLUMNS)
     assert Counter(map(tuple, history.collect())) == want_history
+
+
+def test_taking_out_everything_compares_no_rows(spark, monkeypatch):
+    store = plans.Store(spark, new_run_dir(spark, "all-taken"))
+    rows = [(5, "EMAIL", 99, "{}"), (5, "EMAIL", 99, "{}"), (None, "EMAIL", None, None)]
+    staged = spark.createDataFrame(rows, schemas.REQUESTS)
+    store.append("requests", staged, schemas.REQUESTS)
+    compare, calls = type(staged).exceptAll, []
+    monkeypatch.setattr(type(staged), "exceptAll", lambda self, other: calls.append(1) or compare(self, other))
+    store.take_out("requests", staged, schemas.REQUESTS, "r1-rest")
+    assert store.read("requests", schemas.REQUESTS).isEmpty() and not calls
+    store.append("requests", staged, schemas.REQUESTS)
+    store.take_out("requests", staged.distinct(), schemas.REQUESTS, "r2-rest")
+    assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == rows[:1] and calls
