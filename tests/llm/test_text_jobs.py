@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 
@@ -248,3 +249,24 @@ def test_token_files_hold_the_library_s_ids(spark, tmp_path):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (r.doc_id, r.start, r.n_tokens, zlib.crc32(r.ids)) == (doc_id, at, len(ids), zlib.crc32(ids.tobytes()))
         at += len(ids)
+
+
+def test_new_words_go_to_the_library_together():
+    words = grammar.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library, asked = words.library, []
+
+    class Counting:
+        def encode(self, text, **options):
+            asked.append(text)
+            return library.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    words.library = Counting()
+    draw = random.Random(8)
+    text = " ".join("".join(draw.choices("abcdeéßÖSTR", k=draw.randint(1, 12))) for _ in range(3000)) + " it's 12 ,. 中文 µ"
+    got = words.encode(pa.array([text, "", text.upper()]))
+    assert [x.tolist() for x in got] == [library.encode(t, add_special_tokens=False).ids for t in (text, "", text.upper())]
+    assert len(asked) < 60
