@@ -233,6 +233,25 @@ def test_grammar_finds_all_pairs_that_pay():
         assert len(seq) <= most
 
 
+def test_grammar_passes_over_pairs_that_are_too_rare(monkeypatch):
+    draw = np.random.default_rng(9)
+    passage = draw.integers(0, 900, 300)
+    ids = np.concatenate([x for _ in range(20) for x in (passage, draw.integers(1000, 60_000, 5000))])
+    sort, ordered = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda x, *args, **options: ordered.append(len(x)) or sort(x, *args, **options))
+    base, rules, seq = grammar.compress(ids)
+    monkeypatch.undo()
+    assert (grammar.expand(seq, base, rules) == ids).all()
+    assert len(rules) > 250 and len(seq) < 20 * 5010
+    assert sum(ordered) < 2 * len(ids)
+
+
+def test_grammar_of_very_large_ids():
+    ids = np.tile(np.random.default_rng(3).integers(0, 1 << 31, 40), 30)
+    base, rules, seq = grammar.compress(ids)
+    assert (grammar.expand(seq, base, rules) == ids).all() and len(seq) <= 60
+
+
 def test_token_files_hold_the_library_s_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
