catalog_run: staging is cleared without reading it again

Symptom: after a run, staged requests and answers and their saved copies were each read once more, only to find that nothing had been added since.
Evidence: on 0.07 GB of sources four jobs read 1,290,508 rows and hashed them as JSON, for 11.7 of 265 CPU seconds.
Fix: the copy notes the files that it was made from. If the staging table still has just these files, it is emptied at once; otherwise rows are compared as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1869 -> 1365 s, shuffle 4.86 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.27 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 555 -> 555 MB; at 6 GB of input CPU 6974 -> 5136 s, shuffle 28.38 -> 28.28 GB, spill 0.12 -> 0.13 GB, read 35.12 -> 30.69 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 982 -> 982 MB; with hot keys, at 1 GB of input CPU 1803 -> 1464 s, shuffle 5.03 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 5.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 555 -> 555 MB.

@@ -61,6 +61,11 @@ def _fingerprint(df: DataFrame) -> tuple:
         F.count(F.lit(1)), F.sum("p0"), F.sum("p1")).first())
 
 
+def files_of(df: DataFrame) -> str:
+    """The files that ``df`` reads, one a line.  A written file never changes, so the same files hold the same rows."""
+    return "\n".join(sorted(df.inputFiles()))
+
+
 def version_suffix(run_ts: int, run_id: str) -> str:
     return f"{int(run_ts):012d}-{run_id}"
 
@@ -112,9 +117,11 @@ class Store:
             self._writer(df.select(*schema.fieldNames()), "overwrite").parquet(staged)
         self.overwrite(name, self.spark.read.schema(schema).parquet(staged), schema)
 
-    def take_out(self, name: str, taken: DataFrame, schema: StructType, run_id: str) -> None:
+    def take_out(self, name: str, taken: DataFrame, schema: StructType, run_id: str, files: str | None = None) -> None:
         """Removes the rows ``taken`` from a table; safe to repeat, whatever was appended in between.
 
+        ``files`` are those of the table that ``taken`` was copied from (:func:`files_of`).  If the table still has just
+        these, nothing stays and no row is read; else the rows are compared.
         What stays is saved in a folder of its own at each try.  A try that stopped while it replaced the table left it
         without its success mark; the next one then puts the saved rows back first.
         """
@@ -123,8 +130,8 @@ class Store:
         if tries and not fs.exists(self.spark, f"{self.path(name)}/_SUCCESS"):
             self.overwrite(name, self.spark.read.schema(schema).parquet(f"{folder}/{tries[-1]}"), schema)
         staged = self.read(name, schema).select(*schema.fieldNames())
-        rest = (self.spark.createDataFrame([], schema) if _fingerprint(staged) == _fingerprint(taken.select(*schema.fieldNames()))
-                else staged.exceptAll(taken))
+        all_taken = files_of(staged) == files or _fingerprint(staged) == _fingerprint(taken.select(*schema.fieldNames()))
+        rest = self.spark.createDataFrame([], schema) if all_taken else staged.exceptAll(taken)
         self.overwrite_staged(name, rest, schema, f"{run_id}/{len(fs.list_dirs(self.spark, folder)):04d}")
 
     def clear(self, name: str, schema: StructType) -> None:

@@ -139,3 +139,22 @@ def test_taking_out_everything_compares_no_rows(spark, monkeypatch):
     store.append("requests", staged, schemas.REQUESTS)
     store.take_out("requests", staged.distinct(), schemas.REQUESTS, "r2-rest")
     assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == rows[:1] and calls
+
+
+def test_staging_is_only_compared_if_its_files_changed(spark, monkeypatch):
+    from idledger.sources import store as stores
+
+    compare, calls = stores._fingerprint, []
+    monkeypatch.setattr(stores, "_fingerprint", lambda df: calls.append(1) or compare(df))
+    store = plans.Store(spark, new_run_dir(spark, "same-files"))
+    rows = [(5, "EMAIL", 99, "{}"), (5, "EMAIL", 99, "{}"), (None, "EMAIL", None, None)]
+    staged = spark.createDataFrame(rows, schemas.REQUESTS)
+    store.append("requests", staged, schemas.REQUESTS)
+    plans.snapshot(store, "requests", schemas.REQUESTS, "r1")
+    plans.take_out_snapshot(store, "requests", schemas.REQUESTS, "r1")
+    assert store.read("requests", schemas.REQUESTS).isEmpty() and not calls
+    store.append("requests", staged, schemas.REQUESTS)
+    plans.snapshot(store, "requests", schemas.REQUESTS, "r2")
+    store.append("requests", staged.limit(1), schemas.REQUESTS)  # staged after the snapshot, so it stays
+    plans.take_out_snapshot(store, "requests", schemas.REQUESTS, "r2")
+    assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == rows[:1] and calls
