catalog_run: answers are read once for each join, not twice

Symptom: every use of a run's answers scanned them twice, once for keys as sent and once more for phones without their plus.
Evidence: on 0.07 GB of sources three uses (size check, history, ledger) read 885,223 rows each, though there are 645,223 answers.
Fix: a phone's two forms are made from one row of one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1869 -> 1365 s, shuffle 4.86 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.27 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 555 -> 555 MB; at 6 GB of input CPU 6974 -> 5136 s, shuffle 28.38 -> 28.28 GB, spill 0.12 -> 0.13 GB, read 35.12 -> 30.69 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 982 -> 982 MB; with hot keys, at 1 GB of input CPU 1803 -> 1464 s, shuffle 5.03 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 5.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 555 -> 555 MB.

@@ -61,10 +61,10 @@ def answer_side(answers: DataFrame, saved: bool = False) -> DataFrame:
     """
     a = answers.select("identifier", F.col("advertising_id").alias("_aid"), F.col("bucket_id").alias("_bid")).where(
         F.col("identifier").isNotNull())
-    direct = a.select(F.col("identifier").alias("_sd"), F.lit(False).alias("_plus"), "_aid", "_bid")
-    added = a.where(F.startswith("identifier", F.lit("+"))).select(
-        F.substring("identifier", 2, 1 << 30).alias("_sd"), F.lit(True).alias("_plus"), "_aid", "_bid")
-    return small_side(direct.unionByName(added), saved)
+    forms = F.when(F.startswith("identifier", F.lit("+")), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    raw = F.when(F.col("_plus"), F.substring("identifier", 2, 1 << 30)).otherwise(F.col("identifier"))
+    both = a.withColumn("_plus", F.explode(forms)).select(raw.alias("_sd"), "_plus", "_aid", "_bid")
+    return small_side(both, saved)
 
 
 def _answer_match(ledger: DataFrame, a: DataFrame):

@@ -158,3 +158,17 @@ def test_staging_is_only_compared_if_its_files_changed(spark, monkeypatch):
     store.append("requests", staged.limit(1), schemas.REQUESTS)  # staged after the snapshot, so it stays
     plans.take_out_snapshot(store, "requests", schemas.REQUESTS, "r2")
     assert [tuple(r) for r in store.read("requests", schemas.REQUESTS).collect()] == rows[:1] and calls
+
+
+def test_saved_answers_are_read_once(spark):
+    from idledger.operators import ledger as led
+
+    # Made-up identifiers: a phone matches with and without its plus, all others as they are.
+    answers = [("+1555", "a", "b"), ("1555", "c", "d"), ("x@example.test", None, None), ("+", "e", "f"), ("", "g", "h"), (None, "i", "j")]
+    path = new_run_dir(spark, "answers")
+    spark.createDataFrame(answers, "identifier string, advertising_id string, bucket_id string").write.parquet(path)
+    side = led.answer_side(spark.read.parquet(path), saved=True)
+    assert sorted(map(tuple, side.collect()), key=str) == sorted([
+        ("+1555", False, "a", "b"), ("1555", True, "a", "b"), ("1555", False, "c", "d"), ("x@example.test", False, None, None),
+        ("+", False, "e", "f"), ("", True, "e", "f"), ("", False, "g", "h")], key=str)
+    assert side._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
