op3_simhash_groups: fingerprints take about half the Python time

Symptom: the query spent nine tenths of its CPU in Python, most of it on hashing word groups.
Evidence: finding words by a pattern and listing where each group starts and ends took as long as hashing. Over 0.51 GB the stage that makes fingerprints took 105 task seconds.
Fix: words are split by the built-in method, which knows the same blanks, and groups are joined and hashed as they are read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 337 -> 348 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 4969 -> 2372 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 271 -> 78 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 314 -> 354 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -13,6 +13,7 @@ Slices that very many fingerprints share are walked in blocks, each pair of bloc
 from __future__ import annotations
 
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +40,16 @@ def fingerprint(text: bytes, length: int = SHINGLE) -> int:
 
     Shingles are ``length`` lower-case words joined by blanks, repeats included; fewer words make one.
     """
-    words = WORD.findall(text.translate(LOWER))
+    words = text.translate(LOWER).split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    n = max(1, len(words) - length + 1)
-    ends = ends[length - 1 :] if len(words) >= length else ends[-1:]
-    digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(joined[a:b], SEED) for a, b in zip(starts[:n].tolist(), ends.tolist(), strict=True)])
+    length = min(length, len(words))
+    n = len(words) - length + 1
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(length))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8", n)
     total = np.zeros(BITS, dtype=np.int64)
-    for at in range(0, len(hashes), 8 << 14):  # memory stays small for very long texts
-        rows = np.frombuffer(hashes, np.uint8, count=min(8 << 14, len(hashes) - at), offset=at).reshape(-1, 8)
+    for at in range(0, n, 1 << 14):  # memory stays small for very long texts
+        rows = hashes[at : at + (1 << 14)].view(np.uint8).reshape(-1, 8)
         total += np.unpackbits(rows, axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * total > n).tobytes(), "big")
 

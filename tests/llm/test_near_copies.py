@@ -55,6 +55,11 @@ def test_groups_match_all_pairs(spark):
     assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in got) == Counter(zip([r[0] for r in rows], prints, want, strict=True))
 
 
+@pytest.mark.parametrize("text", ["", "\t\n", "One", "a\x0bB\x0cc\rd  e", "a\x1cb \x85c\u00a0d \0 e É É É É"])
+def test_only_ascii_blanks_part_words(text):
+    assert simhash.fingerprint(text.encode()) == slow_fingerprint(text)
+
+
 @pytest.mark.parametrize("frontier", [64, 1 << 20])
 def test_trie_walk_joins_what_all_pairs_join(monkeypatch, frontier):
     monkeypatch.setattr(simhash, "FRONTIER", frontier)
