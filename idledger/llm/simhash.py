op3_simhash_groups: a pair of single fingerprints is compared at once

Symptom: linking fingerprints took a fifth of the query's task time.
Evidence: pairs were walked bit by bit to the end, though most have one fingerprint on either side after a few bits, and each step searched for the place where the next bit is set. Over 0.51 GB the stage took 24 task seconds.
Fix: such a pair is compared by all its bits at once. Elsewhere the place follows from a count of set bits.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 337 -> 348 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 4969 -> 2372 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 271 -> 78 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 314 -> 354 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -97,50 +97,38 @@ def trie_links(values: np.ndarray, group: np.ndarray, distance: int = DISTANCE)
     stack = [(np.stack([starts[big], ends[big], starts[big], ends[big]]), BITS - 1, np.zeros(big.sum(), np.int64))]
     while stack:
         nodes, bit, errors = stack.pop()
-        if bit < 0:
-            a, b = nodes[0], nodes[2]
-            keep = a < b
-            root = _roots(n, np.concatenate([root, a[keep]]), np.concatenate([np.arange(n), b[keep]]))
-            mixed = np.cumsum(np.diff(root, prepend=root[:1]) != 0)
-            continue
         if nodes.shape[1] > FRONTIER:
             half = nodes.shape[1] // 2
             stack += [(nodes[:, half:], bit, errors[half:]), (nodes[:, :half], bit, errors[:half])]
             continue
-        middles = []
-        for lo, hi in (nodes[:2], nodes[2:]):
-            middles.append(_first_set(values, lo, hi, bit))
-        (a0, a1, b0, b1), (am, bm) = nodes, middles
+        a0, a1, b0, b1 = nodes
+        # members of a node share all higher bits and are sorted, so those with this bit set are its last
+        ones = np.concatenate(([0], np.cumsum(values >> np.uint64(bit) & np.uint64(1), dtype=np.int64)))
+        am, bm = a1 - (ones[a1] - ones[a0]), b1 - (ones[b1] - ones[b0])
         same = (a0 == b0) & (a1 == b1)
         children, costs = [], []
         for x, y, cost in (((a0, am), (b0, bm), 0), ((am, a1), (bm, b1), 0), ((a0, am), (bm, b1), 1), ((am, a1), (b0, bm), 1)):
             keep = (x[0] < x[1]) & (y[0] < y[1]) & (errors + cost <= distance)
             if cost and x[0] is am:
                 keep &= ~same  # a node against itself: the mirror image of the pair before
-            pairs, cost = np.stack([*x, *y])[:, keep], errors[keep] + cost
-            a, a_end, b, b_end = pairs
-            joined = (root[a] == root[b]) & (mixed[a] == mixed[a_end - 1]) & (mixed[b] == mixed[b_end - 1])
-            children.append(pairs[:, ~joined])
-            costs.append(cost[~joined])
+            children.append(np.stack([*x, *y])[:, keep])
+            costs.append(errors[keep] + cost)
         nodes, errors = np.concatenate(children, axis=1), np.concatenate(costs)
-        if nodes.shape[1]:
-            stack.append((nodes, bit - 1, errors))
+        single = (nodes[1] - nodes[0] == 1) & (nodes[3] - nodes[2] == 1) | (bit == 0)
+        a, _, b, _ = nodes[:, single]  # one value on either side: all their bits are compared at once
+        near = (a < b) & (np.bitwise_count(values[a] ^ values[b]) <= distance)
+        if near.any():
+            root = _roots(n, np.concatenate([root, a[near]]), np.concatenate([np.arange(n), b[near]]))
+            mixed = np.cumsum(np.diff(root, prepend=root[:1]) != 0)
+        nodes, errors = nodes[:, ~single], errors[~single]
+        a, a_end, b, b_end = nodes
+        joined = (root[a] == root[b]) & (mixed[a] == mixed[a_end - 1]) & (mixed[b] == mixed[b_end - 1])
+        if not joined.all():
+            stack.append((nodes[:, ~joined], bit - 1, errors[~joined]))
     linked = np.flatnonzero(root != np.arange(n))
     return linked, root[linked]
 
 
-def _first_set(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: int) -> np.ndarray:
-    """First place in each range, whose values share all higher bits, that has ``bit`` set."""
-    lo, hi = lo.copy(), hi.copy()
-    shift = np.uint64(bit)
-    while (open_ := lo < hi).any():
-        middle = (lo + hi) // 2
-        is_set = (values[np.minimum(middle, len(values) - 1)] >> shift) & np.uint64(1) == 1
-        hi = np.where(open_ & is_set, middle, hi)
-        lo = np.where(open_ & ~is_set, middle + 1, lo)
-    return lo
-
-
 def fingerprint_links(prints: DataFrame, distance: int = DISTANCE, block: int = BLOCK) -> DataFrame:
     """``a`` and ``b``: links that join all fingerprints (``fingerprint``, distinct) within ``distance`` bits.
 

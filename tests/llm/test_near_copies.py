@@ -60,6 +60,14 @@ def test_only_ascii_blanks_part_words(text):
     assert simhash.fingerprint(text.encode()) == slow_fingerprint(text)
 
 
+def test_single_fingerprints_are_compared_at_once(monkeypatch):
+    # two fingerprints that part at the first bit and then agree: no further bit is walked
+    levels, cumsum = [], np.cumsum
+    monkeypatch.setattr(simhash.np, "cumsum", lambda x, **how: levels.append(1) or cumsum(x, **how))
+    a, b = simhash.trie_links(np.array([5, 5 + 2**63], np.uint64), np.zeros(2, np.int64))
+    assert (a.tolist(), b.tolist()) == ([1], [0]) and len(levels) == 2  # one level, and one new link
+
+
 @pytest.mark.parametrize("frontier", [64, 1 << 20])
 def test_trie_walk_joins_what_all_pairs_join(monkeypatch, frontier):
     monkeypatch.setattr(simhash, "FRONTIER", frontier)
