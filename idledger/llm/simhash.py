op3_simhash_groups: texts are not sent back from Python

Symptom: every text went to Python and back, only to be dropped there.
Evidence: the plan dropped the text column after the Python step that had returned it.
Fix: that step can leave the column out, and the grouping asks for it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 337 -> 348 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 4969 -> 2372 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 271 -> 78 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 314 -> 354 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -54,10 +54,14 @@ def fingerprint(text: bytes, length: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * total > n).tobytes(), "big")
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", length: int = SHINGLE) -> DataFrame:
-    """``docs`` with the fingerprint of a text column as a signed 64-bit number; null counts as empty."""
+def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", length: int = SHINGLE, keep_text: bool = True) -> DataFrame:
+    """``docs`` with the fingerprint of a text column as a signed 64-bit number; null counts as empty.
+
+    Without ``keep_text`` the texts only go to Python, not back.
+    """
     out = docs.withColumn(name, F.lit(0).cast("long"))
     names = out.columns
+    kept = [c for c in names if keep_text or c != text]
 
     def add(batches):
         for batch in batches:
@@ -65,9 +69,9 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
             texts = columns[names.index(text)].cast(pa.large_binary())
             values = np.fromiter((fingerprint(t.as_py() or b"", length) for t in texts), np.uint64, len(texts))
             columns[names.index(name)] = pa.array(values.view(np.int64))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays([columns[names.index(c)] for c in kept], names=kept)
 
-    return out.mapInArrow(add, out.schema)
+    return out.mapInArrow(add, out.select(kept).schema)
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,7 +173,7 @@ def _signed(x: int) -> int:
 def _grouped(docs: DataFrame, distance: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``doc_id``, text hash and fingerprint; and each fingerprint's group with its least id and first row."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-    prints = saved(with_fingerprint(rows, length=length).drop("text"), "simhash")
+    prints = saved(with_fingerprint(rows, length=length, keep_text=False), "simhash")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tie")
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.min(place).alias("place")), "simhash-nodes")
     links = saved(fingerprint_links(nodes.select("fingerprint"), distance), "simhash-links")

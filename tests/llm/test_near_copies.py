@@ -60,6 +60,14 @@ def test_only_ascii_blanks_part_words(text):
     assert simhash.fingerprint(text.encode()) == slow_fingerprint(text)
 
 
+def test_texts_are_not_sent_back_from_python(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", None), (None, None, "y")], SCHEMA).withColumnRenamed("fingerprint", "tie")
+    got = simhash.with_fingerprint(docs, keep_text=False)
+    assert got.columns == ["doc_id", "tie", "fingerprint"]
+    want = [(1, "x", slow_fingerprint("a b")), (1, None, slow_fingerprint("a b")), (None, "y", 0)]
+    assert Counter((r.doc_id, r.tie, r.fingerprint % 2**64) for r in got.collect()) == Counter(want)
+
+
 def test_single_fingerprints_are_compared_at_once(monkeypatch):
     # two fingerprints that part at the first bit and then agree: no further bit is walked
     levels, cumsum = [], np.cumsum
